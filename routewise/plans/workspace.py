@@ -11,6 +11,7 @@ a re-read rather than a recomputation of everything before it.
 from __future__ import annotations
 
 import os
+import tempfile
 import threading
 import uuid
 
@@ -19,16 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 from routewise.sources.tables import Dimensions, read_dimensions, read_order_lines, read_table, table_path
 
 
+_LOCK = threading.Lock()
+
+
 class ScratchNotConfigured(RuntimeError):
     """No shared folder for intermediate tables is configured."""
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: ``spark.checkpoint.dir``."""
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
+
+    A session running in local mode without that setting gets a fresh
+    folder of its own; on a cluster the setting is required, since a
+    machine-local folder is not visible to every executor.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ScratchNotConfigured(
-            "set spark.checkpoint.dir to a folder every executor can reach")
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise ScratchNotConfigured("set spark.checkpoint.dir to a folder every executor can reach")
+    with _LOCK:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            path = tempfile.mkdtemp(prefix="routewise-")
+            spark.conf.set("spark.checkpoint.dir", path)
+            spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -38,7 +54,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-_LOCK = threading.Lock()
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 
 

@@ -37,3 +37,7 @@ def load(name: str) -> str:
         return load(key).strip().rstrip(";")
 
     return _INCLUDE.sub(expand, text)
+
+
+# Queries whose result this SQL states.
+ORACLE_QUERIES: list[str] = []
