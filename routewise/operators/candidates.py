@@ -163,7 +163,13 @@ def explode_candidates(features: DataFrame, dims: Dimensions) -> DataFrame:
     """Line x factory rows with the candidate factory and its distance
     substituted into the model inputs; ``_assigned`` keeps the actual factory."""
     cols = list(dict.fromkeys(LINE_COLUMNS + REGRESSION_NUMERICS + REGRESSION_CATEGORICALS))
-    lines = scorable(features).select(*cols).repartition("row_id")
+    # A model cannot score a line with a missing numeric input; such lines,
+    # like lines without coordinates, get no candidates.
+    complete = F.lit(True)
+    for c in REGRESSION_NUMERICS:
+        if c != "shipping_distance_km":
+            complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    lines = scorable(features).where(complete).select(*cols).repartition("row_id")
     facs = dims.factories.select(F.col("factory_ord").alias("_ord"), F.col("factory_id").alias("_fid"),
                                  F.col("factory_name").alias("_fname"), F.col("lat").alias("_flat"),
                                  F.col("lon").alias("_flon"))

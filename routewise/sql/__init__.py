@@ -39,5 +39,10 @@ def load(name: str) -> str:
     return _INCLUDE.sub(expand, text)
 
 
-# Queries whose result this SQL states.
-ORACLE_QUERIES: list[str] = []
+# Shared building blocks rather than queries of their own.
+HELPERS = {"feature_stages", "scored_candidates", "raw_dates"}
+
+
+def query_names() -> list[str]:
+    """Names of the queries with reference SQL."""
+    return [n for n in names() if n not in HELPERS]

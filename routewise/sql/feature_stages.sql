@@ -1,6 +1,6 @@
 -- Every stage of the feature table, intermediate columns included.
 WITH clean AS (
-{clean_lines}
+{clean_order_lines}
 ),
 division_factory AS (
   SELECT division AS f_division, max_by(factory_id, factory_ord) AS factory_id

@@ -64,7 +64,7 @@ def compare(spark_df, con, sql: str, key: list[str] | None = None, *, rel=1e-9,
     assert not missing, f"SQL lacks columns {missing}"
 
     def k(r):
-        return tuple((x is None, str(_norm(x))) for x in (r[c] for c in (key or cols)))
+        return tuple((x is None, str(_norm(x))) for x in (r[c] for c in (cols if key is None else key)))
 
     exp_by = {}
     for r in expected:
