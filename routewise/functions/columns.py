@@ -35,9 +35,15 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Matches a string with white space at either end; a cheap anchored test
+# that lets most values skip the replacement.
+_HAS_EDGE_SPACE = r"(?U)^\s|\s$"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    c = col_(c)
+    return F.when(c.rlike(_HAS_EDGE_SPACE), F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
 def parse_day_month_year(c: str | Column) -> Column:

@@ -10,6 +10,11 @@ Once an interval holds at most ``max_collect`` values they are fetched and
 the rank is read off directly.  Only scalars and bounded lists reach the
 driver.
 
+A first pass counts the values and estimates their number of distinct
+values; when that is small (distance to a fixed set of factories, day gaps,
+cents), a second pass fetches the value histogram -- one row per distinct
+value -- and every quantile is read from it.
+
 Quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted
 non-null values, like pandas and DuckDB ``quantile_cont``.
 """
@@ -28,8 +33,13 @@ def _clean(df: DataFrame, column: str) -> DataFrame:
     return df.select(x.alias("x")).where(x.isNotNull() & ~F.isnan(x))
 
 
+def _first_pass(values: DataFrame):
+    return values.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+                      F.approx_count_distinct("x", 0.05).alias("d")).first()
+
+
 def order_statistics(values: DataFrame, ranks: Sequence[int], *, buckets: int = 4096,
-                     max_collect: int = 100_000) -> dict[int, float]:
+                     max_collect: int = 100_000, stats=None) -> dict[int, float]:
     """Exact k-th smallest values (0-based ranks) of column ``x`` of ``values``.
 
     ``values`` must hold only non-null, non-NaN doubles in column ``x``.
@@ -37,8 +47,7 @@ def order_statistics(values: DataFrame, ranks: Sequence[int], *, buckets: int =
     ranks = sorted(set(int(k) for k in ranks))
     if not ranks:
         return {}
-    stats = values.agg(F.count("*").alias("n"), F.min("x").alias("lo"),
-                       F.max("x").alias("hi")).first()
+    stats = stats or _first_pass(values)
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     for k in ranks:
         if not 0 <= k < n:
@@ -79,10 +88,24 @@ def order_statistics(values: DataFrame, ranks: Sequence[int], *, buckets: int =
     return result
 
 
+def _from_histogram(values: DataFrame, ranks) -> dict[int, float]:
+    """Order statistics from the (small) table of distinct values and counts."""
+    hist = values.groupBy("x").agg(F.count("*").alias("c")).orderBy("x").collect()
+    out, seen, wanted = {}, 0, sorted(ranks)
+    i = 0
+    for row in hist:
+        seen += row["c"]
+        while i < len(wanted) and wanted[i] < seen:
+            out[wanted[i]] = row["x"]
+            i += 1
+    return out
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) -> dict[float, float | None]:
     """Linearly interpolated quantiles of a column; None when it has no values."""
     values = _clean(df, column)
-    n = values.count()
+    stats = _first_pass(values)
+    n = stats["n"]
     if n == 0:
         return {p: None for p in probs}
     positions = {p: p * (n - 1) for p in probs}
@@ -90,7 +113,11 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], **kw) ->
     for pos in positions.values():
         needed.add(math.floor(pos))
         needed.add(min(math.ceil(pos), n - 1))
-    stats = order_statistics(values, needed, **kw)
+    max_collect = kw.get("max_collect", 100_000)
+    if stats["d"] * 1.2 <= max_collect:
+        stats = _from_histogram(values, needed)
+    else:
+        stats = order_statistics(values, needed, stats=stats, **kw)
     out = {}
     for p, pos in positions.items():
         k = math.floor(pos)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.columns import (base_days, haversine_km, keyed_normal, r2, ratio)
 from routewise.functions.quantiles import exact_quantiles
-from routewise.functions.sizing import bounded_broadcast, broadcast_if_small
+from routewise.functions.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast
 from routewise.schema import CLEAN_NAMES, FEATURE_COLUMNS
 from routewise.sources.tables import Dimensions
 
@@ -116,6 +116,7 @@ class GroupStatistics:
     factory: DataFrame     # assigned_factory_id, avg_factory_lead_time, factory_utilization_score
     ship_mode: DataFrame   # ship_mode, avg_shipmode_lead_time
     ranges: DataFrame      # one row: min/max of lead, km, margin, ppu and congestion
+    rows: int              # size of the statistics table every group table is cut from
 
 
 def group_statistics(lines: DataFrame) -> GroupStatistics:
@@ -138,7 +139,8 @@ def group_statistics(lines: DataFrame) -> GroupStatistics:
         F.min("profit_margin").alias("margin_min"), F.max("profit_margin").alias("margin_max"),
         F.min("profit_per_unit").alias("ppu_min"), F.max("profit_per_unit").alias("ppu_max"),
     )).cache()
-    broadcast_if_small(stats)  # materializes the cache and proves the size bound
+    # Counting materializes the cache and bounds every table derived from it.
+    rows = stats.count()
 
     def only(*in_set):
         cond = F.lit(True)
@@ -166,7 +168,7 @@ def group_statistics(lines: DataFrame) -> GroupStatistics:
     congestion = pairs.agg(F.min("c").alias("cong_min"), F.max("c").alias("cong_max"))
     ranges = only().select("lead_min", "lead_max", "km_min", "km_max", "margin_min",
                            "margin_max", "ppu_min", "ppu_max").crossJoin(congestion)
-    return GroupStatistics(region, product, factory, ship_mode, ranges)
+    return GroupStatistics(region, product, factory, ship_mode, ranges, rows)
 
 
 def minmax(x: str | F.Column, lo: str, hi: str) -> F.Column:
@@ -226,11 +228,15 @@ def build_feature_table(clean: DataFrame, dims: Dimensions, *, median_km: float
         median_km = median_distance(base)
     lines = add_lead_time(impute_distance(base, median_km))
     g = group_statistics(lines)
+    # Each group table is a slice of the counted statistics table: broadcast
+    # within the bound, shuffle joins beyond it.
+    def side(df):
+        return bounded_broadcast(df, g.rows, BROADCAST_ROW_LIMIT)
     joined = (lines
-              .join(broadcast_if_small(g.region), "region", "left")
-              .join(broadcast_if_small(g.product), "product_id", "left")
-              .join(broadcast_if_small(g.factory), "assigned_factory_id", "left")
-              .join(broadcast_if_small(g.ship_mode), "ship_mode", "left")
+              .join(side(g.region), "region", "left")
+              .join(side(g.product), "product_id", "left")
+              .join(side(g.factory), "assigned_factory_id", "left")
+              .join(side(g.ship_mode), "ship_mode", "left")
               .crossJoin(F.broadcast(g.ranges)))
     scaled = joined.withColumns(scaled_columns())
     scored = scaled

@@ -119,7 +119,18 @@ def load_dimensions(factories: DataFrame, locations: DataFrame) -> Dimensions:
     marked = (factories.crossJoin(F.broadcast(first))
               .withColumn("is_default", F.col("factory_ord") == F.col("m"))
               .select(*FACTORY_COLUMNS, "is_default"))
-    return Dimensions(marked, locations, nf, nl)
+    return Dimensions(_local(marked, nf), _local(locations, nl), nf, nl)
+
+
+# Dimensions up to this many rows are held as local relations once checked,
+# so later plans broadcast them without scanning their files again.
+LOCAL_DIMENSION_ROWS = 10_000
+
+
+def _local(df: DataFrame, rows: int) -> DataFrame:
+    if rows > LOCAL_DIMENSION_ROWS:
+        return df
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def read_dimensions(spark: SparkSession, base_dir: str) -> Dimensions:
