@@ -35,15 +35,18 @@ def candidate_regressor(name: str, label: str = LEAD_TIME, seed: int = 42):
     if name == "linear":
         return LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0,
                                 standardization=False, fitIntercept=True, **common)
+    # Larger node-statistics batches and cached node ids cut the passes over
+    # the data that deep trees need; they do not change the fitted trees.
+    trees = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     if name == "random_forest":
         return RandomForestRegressor(numTrees=200, maxDepth=12, featureSubsetStrategy="all",
-                                     seed=seed, **common)
+                                     seed=seed, **trees, **common)
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=200, maxDepth=3, stepSize=0.08, seed=seed,
-                            lossType="squared", **common)
+                            lossType="squared", **trees, **common)
     if name == DEEP_BOOSTING:
         return GBTRegressor(maxIter=200, maxDepth=5, stepSize=0.08, seed=seed,
-                            lossType="squared", **common)
+                            lossType="squared", **trees, **common)
     raise ValueError(f"unknown candidate {name!r}")
 
 
@@ -121,8 +124,15 @@ class FittedCandidate:
         return (sum((x - m) ** 2 for x in self.cv_r2) / len(self.cv_r2)) ** 0.5
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small training set at least one partition per core, so that
+    tree training uses every core; larger inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_candidate(train: DataFrame, name: str, label: str = LEAD_TIME) -> PipelineModel:
-    return regression_pipeline(name, label).fit(train)
+    return regression_pipeline(name, label).fit(spread(train))
 
 
 def fold_r2(rows: DataFrame, name: str, fold: int, label: str = LEAD_TIME) -> float:

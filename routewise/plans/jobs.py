@@ -343,21 +343,35 @@ def fit_deep_boosted_trees(spark, base_dir):
     return _test_predictions(_ws(spark, base_dir), models.DEEP_BOOSTING)
 
 
+def _fits(ws: Workspace) -> list:
+    """The candidates fitted on the training lines with their test metrics
+    (no cross-validation): enough to select the winner."""
+    def build():
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            list(pool.map(lambda n: _fitted(ws, n), models.CANDIDATE_ORDER))
+        out = []
+        for n in models.CANDIDATE_ORDER:
+            m = models.regression_metrics(_test_predictions(ws, n)).first()
+            out.append(models.FittedCandidate(n, _fitted(ws, n), m["rmse"], m["mae"], m["r2"]))
+        return out
+    return ws.value("fits", build)
+
+
 def _comparison(ws: Workspace) -> list:
+    """The fitted candidates with five-fold cross-validated R² added; the
+    fold fits run concurrently with the main fits."""
     def build():
         from concurrent.futures import ThreadPoolExecutor
         rows = _design(ws)
-        out = []
-        with ThreadPoolExecutor(max_workers=4) as pool:
+        with ThreadPoolExecutor(max_workers=6) as pool:
             cv = {(n, f): pool.submit(models.fold_r2, rows, n, f)
                   for n in models.CANDIDATE_ORDER for f in range(sampling.FOLDS)}
-            fits = {n: pool.submit(_fitted, ws, n) for n in models.CANDIDATE_ORDER}
-            for n in models.CANDIDATE_ORDER:
-                m = models.regression_metrics(_test_predictions(ws, n)).first()
-                fits[n].result()
-                out.append(models.FittedCandidate(
-                    n, _fitted(ws, n), m["rmse"], m["mae"], m["r2"],
-                    [cv[(n, f)].result() for f in range(sampling.FOLDS)]))
+            fits = pool.submit(_fits, ws)
+            out = []
+            for c in fits.result():
+                out.append(models.FittedCandidate(c.name, c.model, c.rmse, c.mae, c.r2,
+                                                  [cv[(c.name, f)].result() for f in range(sampling.FOLDS)]))
         return out
     return ws.value("comparison", build)
 
@@ -376,7 +390,7 @@ def cross_validate(spark, base_dir):
 
 
 def feature_importance(spark, base_dir):
-    return models.feature_importance_rows(spark, _comparison(_ws(spark, base_dir)))
+    return models.feature_importance_rows(spark, _fits(_ws(spark, base_dir)))
 
 
 def select_best_model(spark, base_dir):
@@ -384,7 +398,8 @@ def select_best_model(spark, base_dir):
 
 
 def _best(ws: Workspace):
-    return models.select_best(_comparison(ws))
+    """The winner by test R², then RMSE, then candidate order."""
+    return models.select_best(_fits(ws))
 
 
 def prediction_residuals(spark, base_dir):

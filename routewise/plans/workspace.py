@@ -66,7 +66,14 @@ class Workspace:
         self.root = os.path.join(scratch_root(spark), f"routewise-{uuid.uuid4().hex[:12]}")
         self._tables: dict[str, DataFrame] = {}
         self._values: dict[str, object] = {}
-        self._lock = threading.RLock()
+        # One lock per entry: building an entry may start threads that
+        # build other entries.
+        self._locks: dict[str, threading.RLock] = {}
+        self._meta = threading.Lock()
+
+    def _lock_for(self, name: str) -> threading.RLock:
+        with self._meta:
+            return self._locks.setdefault(name, threading.RLock())
 
     @classmethod
     def of(cls, spark: SparkSession, base_dir: str) -> "Workspace":
@@ -83,13 +90,13 @@ class Workspace:
 
     def table(self, name: str, build) -> DataFrame:
         """Build, write and read back table ``name`` once."""
-        with self._lock:
+        with self._lock_for("table:" + name):
             if name not in self._tables:
                 self._tables[name] = materialize(build(), self.path(name))
             return self._tables[name]
 
     def value(self, name: str, build):
-        with self._lock:
+        with self._lock_for("value:" + name):
             if name not in self._values:
                 self._values[name] = build()
             return self._values[name]
