@@ -109,7 +109,9 @@ def rank_candidate_array(df: DataFrame, raw: str, out: str = "candidates") -> Da
 
     step1 = ranged.select(*keep, F.transform("_c", normalized).alias("_n"))
     step2 = step1.select(*keep, F.transform("_n", scored).alias("_s"))
-    return step2.select(*keep, F.array_sort("_s", best_first).alias(out))
+    step3 = step2.select(*keep, F.array_sort("_s", best_first).alias("_sorted"))
+    return step3.select(*keep, F.transform(
+        "_sorted", lambda c, i: c.withField("rank", (i + 1).cast("int"))).alias(out))
 
 
 def _money(c: Column, km: Column):
@@ -132,9 +134,82 @@ def formula_candidates(lines_with_factories: DataFrame) -> Column:
     return F.transform(F.col("_factories"), build)
 
 
+# Up to this many factories, candidates are unrolled into per-factory columns.
+UNROLL_LIMIT = 32
+
+
+def score_unrolled(lines: DataFrame, factories: list, keep: list[str]) -> DataFrame:
+    """Score every line of ``lines`` against each factory row of ``factories``
+    (sorted by factory_ord) with plain column expressions.
+
+    Each projection only refers to columns of the one before it, so shared
+    terms are computed once, and the whole computation stays in one
+    code-generated stage.  rank_i = 1 + #(j: score_j > score_i) +
+    #(j < i: score_j = score_i), which is best-first with ties to the
+    earlier-declared factory.  ``lines`` needs ship_mode, customer_lat,
+    customer_lon, gross_profit, sales and assigned_factory_id.
+    """
+    n = len(factories)
+    idx = range(n)
+    col = F.col
+
+    def add(df, cols):
+        return df.select("*", *[v.alias(k) for k, v in cols.items()])
+
+    df = add(lines, {f"_km{i}": haversine_km("customer_lat", "customer_lon", F.lit(f["lat"]), F.lit(f["lon"]))
+                     for i, f in enumerate(factories)})
+    df = add(df, {**{f"_p{i}": formula_lead_time(col("ship_mode"), col(f"_km{i}")) for i in idx},
+                  **{f"_a{i}": r2(col("gross_profit") - F.lit(COST_PER_KM) * col(f"_km{i}")) for i in idx}})
+    df = add(df, {**{f"_m{i}": r4(F.try_divide(col(f"_a{i}"), col("sales"))) for i in idx},
+                  **{f"_k{i}": F.lit(0.5) * col(f"_p{i}") + F.lit(0.5) * col(f"_km{i}") for i in idx}})
+
+    def lo_hi(prefix):
+        cols = [col(f"{prefix}{i}") for i in idx]
+        if n == 1:
+            return cols[0], cols[0]
+        return F.least(*cols), F.greatest(*cols)
+
+    ranges = {}
+    for prefix in ("_p", "_k", "_a"):
+        ranges[f"{prefix}lo"], ranges[f"{prefix}hi"] = lo_hi(prefix)
+    df = add(df, ranges)
+    df = add(df, {**{f"_e{i}": F.lit(100.0) - _spread(col(f"_p{i}"), col("_plo"), col("_phi")) for i in idx},
+                  **{f"_r{i}": _spread(col(f"_k{i}"), col("_klo"), col("_khi")) for i in idx},
+                  **{f"_g{i}": _spread(col(f"_a{i}"), col("_alo"), col("_ahi")) for i in idx}})
+    w_eff, w_profit, w_risk, w_eff2 = (F.lit(w) for w in WEIGHTS)
+    df = add(df, {f"_s{i}": r2(w_eff * col(f"_e{i}") + w_profit * col(f"_g{i}")
+                               + w_risk * (F.lit(100.0) - col(f"_r{i}")) + w_eff2 * col(f"_e{i}"))
+                  for i in idx})
+
+    def rank(i):
+        ahead = [(col(f"_s{j}") > col(f"_s{i}")).cast("int") for j in idx if j != i]
+        ahead += [(col(f"_s{j}") == col(f"_s{i}")).cast("int") for j in idx if j < i]
+        return (F.lit(1) + sum(ahead, F.lit(0))).cast("int")
+
+    df = add(df, {f"_rank{i}": rank(i) for i in idx})
+
+    def cand(i, f):
+        return F.struct(
+            F.lit(f["factory_ord"]).alias("factory_ord"), F.lit(f["factory_id"]).alias("factory_id"),
+            F.lit(f["factory_name"]).alias("factory_name"),
+            col(f"_p{i}").alias("predicted_lead_time_days"), col(f"_km{i}").alias("shipping_distance_km"),
+            col(f"_a{i}").alias("adjusted_profit"), col(f"_m{i}").alias("adjusted_margin"),
+            (F.lit(f["factory_id"]) == col("assigned_factory_id")).alias("is_current_factory"),
+            col(f"_e{i}").alias("efficiency_score"), col(f"_r{i}").alias("risk_score"),
+            col(f"_g{i}").alias("profit_score"), col(f"_s{i}").alias("recommendation_score"),
+            col(f"_rank{i}").alias("rank"))
+
+    structs = [cand(i, f) for i, f in enumerate(factories)]
+    df = df.select(*keep, *[s.alias(f"_c{i}") for i, s in enumerate(structs)])
+    best = F.coalesce(*[F.when(col(f"_c{i}")["rank"] == 1, col(f"_c{i}")) for i in idx])
+    current = F.coalesce(*[F.when(col(f"_c{i}")["is_current_factory"], col(f"_c{i}")) for i in idx])
+    return df.select(*keep, F.array(*[col(f"_c{i}") for i in idx]).alias("candidates"),
+                     best.alias("best"), current.alias("current"))
+
+
 def with_best_and_current(df: DataFrame) -> DataFrame:
     return df.withColumns({
-        "best": F.col("candidates")[0],
+        "best": F.filter("candidates", lambda c: c["rank"] == 1)[0],
         "current": F.filter("candidates", lambda c: c["is_current_factory"])[0],
     })
 
@@ -153,6 +228,10 @@ def score_lines(features: DataFrame, dims: Dimensions, model: Transformer | None
     if model is not None:
         return _score_lines_with_model(features, dims, model)
     lines = scorable(features).select(*LINE_COLUMNS)
+    if dims.factory_rows <= UNROLL_LIMIT:
+        # A validated factory list of at most UNROLL_LIMIT rows.
+        factories = dims.factories.orderBy("factory_ord").collect()
+        return score_unrolled(lines, factories, LINE_COLUMNS)
     facs = bounded_broadcast(factory_array(dims), 1)
     with_f = lines.crossJoin(facs)
     raw = with_f.select(*LINE_COLUMNS, formula_candidates(with_f).alias("_raw"))
@@ -205,10 +284,10 @@ def _score_lines_with_model(features: DataFrame, dims: Dimensions, model: Transf
 
 def rank_candidates(scored: DataFrame) -> DataFrame:
     """One row per (line, factory), rank 1 = best."""
-    exploded = scored.select("row_id", F.posexplode("candidates").alias("pos", "c"))
+    exploded = scored.select("row_id", F.explode("candidates").alias("c"))
     return exploded.select(
         "row_id", *[F.col("c")[f].alias(f) for f in CANDIDATE_FIELDS if f != "factory_ord"],
-        (F.col("pos") + 1).cast("int").alias("rank"))
+        F.col("c")["rank"].alias("rank"))
 
 
 def risk_band(risk: Column) -> Column:

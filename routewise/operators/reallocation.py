@@ -14,7 +14,8 @@ from routewise.functions.columns import r1, r2, strip_space
 from routewise.functions.ranking import first_k
 from routewise.functions.sizing import broadcast_if_small
 from routewise.operators.candidates import (
-    CANDIDATE_FIELDS, RECOMMENDATION_COLUMNS, factory_array, formula_candidates, rank_candidate_array)
+    CANDIDATE_FIELDS, RECOMMENDATION_COLUMNS, UNROLL_LIMIT, factory_array, formula_candidates,
+    rank_candidate_array, score_unrolled)
 from routewise.operators.reports import top_k
 from routewise.sources.tables import Dimensions
 
@@ -62,8 +63,7 @@ def factory_gains(recs: DataFrame) -> DataFrame:
 
 # Scenarios ----------------------------------------------------------------
 
-SEED_COLUMNS = ["row_id", "customer_lat", "customer_lon", "gross_profit", "sales",
-                "assigned_factory_id", "order_id", "product_name"]
+SEED_COLUMNS = ["customer_lat", "customer_lon", "gross_profit", "sales", "assigned_factory_id"]
 
 
 def score_scenarios(features: DataFrame, dims: Dimensions, scenarios: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def score_scenarios(features: DataFrame, dims: Dimensions, scenarios: DataFrame)
 
     The seed is the lowest-row_id line matching all three, else the
     lowest-row_id line of the product.  Only lines of requested products are
-    aggregated, and each seed table has one row per requested key.
+    aggregated (hash aggregates of the minimum row_id), and the seed lines
+    are fetched with a join bounded by the number of scenarios.
     """
     req = scenarios.select(
         "scenario_id",
@@ -81,37 +82,42 @@ def score_scenarios(features: DataFrame, dims: Dimensions, scenarios: DataFrame)
     products = broadcast_if_small(req.select(F.col("s_product").alias("product_name"))
                                   .where(F.col("product_name").isNotNull()).distinct())
     candidates = features.join(products, "product_name", "left_semi")
-    seed = F.struct(*SEED_COLUMNS)
-    exact = (candidates.groupBy("product_name", "region", "ship_mode").agg(F.min(seed).alias("exact"))
+    exact = (candidates.groupBy("product_name", "region", "ship_mode").agg(F.min("row_id").alias("e_row"))
              .select(F.col("product_name").alias("e_p"), F.col("region").alias("e_r"),
-                     F.col("ship_mode").alias("e_m"), "exact"))
-    by_product = (candidates.groupBy("product_name").agg(F.min(seed).alias("fallback"))
-                  .select(F.col("product_name").alias("f_p"), "fallback"))
+                     F.col("ship_mode").alias("e_m"), "e_row"))
+    by_product = (candidates.groupBy("product_name").agg(F.min("row_id").alias("f_row"))
+                  .select(F.col("product_name").alias("f_p"), "f_row"))
     seeded = (req
               .join(exact, (req.s_product == exact.e_p) & (req.s_region == exact.e_r)
                     & (req.s_mode == exact.e_m), "left")
               .join(by_product, req.s_product == by_product.f_p, "left")
-              .where(F.col("exact").isNotNull() | F.col("fallback").isNotNull()))
-    pick = F.coalesce("exact", "fallback")
-    lines = seeded.select(
-        "scenario_id",
-        pick["row_id"].alias("seed_row_id"),
-        F.when(F.col("exact").isNotNull(), F.lit("exact")).otherwise(F.lit("product")).alias("match_level"),
-        F.col("s_mode").alias("ship_mode"), F.col("s_region").alias("region"),
-        pick["customer_lat"].alias("customer_lat"), pick["customer_lon"].alias("customer_lon"),
-        pick["gross_profit"].alias("gross_profit"), pick["sales"].alias("sales"),
-        pick["assigned_factory_id"].alias("assigned_factory_id"),
-    ).where(F.col("customer_lat").isNotNull() & F.col("customer_lon").isNotNull())
-    with_f = lines.crossJoin(F.broadcast(factory_array(dims)))
-    raw = with_f.select("scenario_id", "seed_row_id", "match_level",
-                        formula_candidates(with_f).alias("_raw"))
-    ranked = rank_candidate_array(raw, "_raw")
-    exploded = ranked.select("scenario_id", "seed_row_id", "match_level",
-                             F.posexplode("candidates").alias("pos", "c"))
+              .where(F.col("e_row").isNotNull() | F.col("f_row").isNotNull())
+              .select("scenario_id", "s_region", "s_mode",
+                      F.coalesce("e_row", "f_row").alias("seed_row_id"),
+                      F.when(F.col("e_row").isNotNull(), F.lit("exact")).otherwise(F.lit("product"))
+                      .alias("match_level")))
+    seed_ids = broadcast_if_small(seeded.select(F.col("seed_row_id").alias("row_id")).distinct())
+    seed_lines = features.join(seed_ids, "row_id", "left_semi").select(
+        F.col("row_id").alias("seed_row_id"), *SEED_COLUMNS)
+    lines = (seeded.join(seed_lines, "seed_row_id")
+             .select("scenario_id", "seed_row_id", "match_level", F.col("s_mode").alias("ship_mode"),
+                     F.col("s_region").alias("region"), *SEED_COLUMNS)
+             .where(F.col("customer_lat").isNotNull() & F.col("customer_lon").isNotNull()))
+    keep = ["scenario_id", "seed_row_id", "match_level"]
+    if dims.factory_rows <= UNROLL_LIMIT:
+        ranked = score_unrolled(lines, dims.factories.orderBy("factory_ord").collect(), keep)
+    else:
+        with_f = lines.crossJoin(F.broadcast(factory_array(dims)))
+        raw = with_f.select(*keep, formula_candidates(with_f).alias("_raw"))
+        ranked = rank_candidate_array(raw, "_raw")
+    # One scored row per scenario.  Cutting the lineage (into the shared
+    # checkpoint folder) before exploding keeps the optimizer from inlining
+    # every per-factory expression into each extracted field.
+    ranked = ranked.checkpoint()
+    exploded = ranked.select(*keep, F.explode("candidates").alias("c"))
     return exploded.select(
-        "scenario_id", "seed_row_id", "match_level",
-        *[F.col("c")[f].alias(f) for f in CANDIDATE_FIELDS if f != "factory_ord"],
-        (F.col("pos") + 1).cast("int").alias("rank"))
+        *keep, *[F.col("c")[f].alias(f) for f in CANDIDATE_FIELDS if f != "factory_ord"],
+        F.col("c")["rank"].alias("rank"))
 
 
 # What-if reviews ------------------------------------------------------------
