@@ -218,17 +218,22 @@ def scorable(features: DataFrame) -> DataFrame:
     return features.where(F.col("customer_lat").isNotNull() & F.col("customer_lon").isNotNull())
 
 
-def score_lines(features: DataFrame, dims: Dimensions, model: Transformer | None = None) -> DataFrame:
-    """One row per line with customer coordinates: ``candidates`` ranked best
-    first, plus ``best`` and ``current`` candidate structs.
+def score_lines(features: DataFrame, dims: Dimensions, model: Transformer | None = None,
+                unrolled: bool = False) -> DataFrame:
+    """One row per line with customer coordinates: ``candidates`` (each with
+    its rank, 1 = best), plus ``best`` and ``current`` candidate structs.
 
     ``model`` is any fitted transformer that reads the regression columns and
     adds ``prediction``; without it the formula stand-in predicts lead time.
+    ``unrolled`` scores with per-factory columns in one code-generated stage
+    (faster); its long chain of projections should be written or
+    checkpointed before it is filtered, since predicate pushdown would
+    substitute the whole chain into the filter.
     """
     if model is not None:
         return _score_lines_with_model(features, dims, model)
     lines = scorable(features).select(*LINE_COLUMNS)
-    if dims.factory_rows <= UNROLL_LIMIT:
+    if unrolled and dims.factory_rows <= UNROLL_LIMIT:
         # A validated factory list of at most UNROLL_LIMIT rows.
         factories = dims.factories.orderBy("factory_ord").collect()
         return score_unrolled(lines, factories, LINE_COLUMNS)

@@ -123,4 +123,5 @@ class Workspace:
     def scored_lines(self) -> DataFrame:
         """One row per line with coordinates, its candidates ranked best first."""
         from routewise.operators.candidates import score_lines
-        return self.table("scored_lines", lambda: score_lines(self.features(), self.dims()))
+        # Written at once, so the faster unrolled scorer is safe here.
+        return self.table("scored_lines", lambda: score_lines(self.features(), self.dims(), unrolled=True))

@@ -137,8 +137,17 @@ def test_feature_plan_has_no_unpartitioned_window(spark, base):
     assert "Window [" not in plan or "SinglePartition" not in plan
 
 
-def test_scoring_needs_no_shuffle(spark, base):
+@pytest.mark.parametrize("unrolled", [False, True])
+def test_scoring_needs_no_shuffle(spark, base, unrolled):
     from routewise.operators.candidates import score_lines
     ws = Workspace.of(spark, base)
-    plan = _plan(score_lines(ws.features(), ws.dims()))
+    plan = _plan(score_lines(ws.features(), ws.dims(), unrolled=unrolled))
     assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_unrolled_and_array_scoring_agree(spark, base):
+    from routewise.operators.candidates import rank_candidates, score_lines
+    ws = Workspace.of(spark, base)
+    a = rank_candidates(score_lines(ws.features(), ws.dims()))
+    b = rank_candidates(ws.scored_lines())
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
