@@ -254,8 +254,74 @@ KPI_INPUTS = ["order_id", "sales", "gross_profit", "cost", "units", "simulated_l
               "operational_risk_score", "recommendation_confidence"]
 
 
+# Up to this many saved filters, each becomes a boolean column of its own.
+UNROLLED_FILTERS = 256
+_MEANS = {"avg_lead_time": "simulated_lead_time_days", "avg_distance_km": "shipping_distance_km",
+          "avg_margin": "profit_margin", "avg_efficiency": "shipping_efficiency_score",
+          "avg_risk": "operational_risk_score", "avg_confidence": "recommendation_confidence"}
+_SUMS = {"total_sales": "sales", "total_profit": "gross_profit", "total_cost": "cost", "total_units": "units"}
+
+
+def filter_conditions(rows) -> list[tuple[int, Column]]:
+    """(filter_id, pass condition) for each saved filter row."""
+    out = []
+    for r in rows:
+        cond = F.lit(True)
+        for lst, col in FILTER_LISTS.items():
+            values = r[lst]
+            if values:
+                cond = cond & F.coalesce(F.col(col).isin(list(values)), F.lit(False))
+        out.append((r["filter_id"], cond))
+    return out
+
+
 def executive_dashboard(features: DataFrame, filters: DataFrame) -> DataFrame:
-    """Executive KPIs per saved filter; a filter selecting nothing keeps its row."""
+    """Executive KPIs per saved filter; a filter selecting nothing keeps its row.
+
+    Each filter is a boolean column; sums, counts and means per filter come
+    from one aggregate over the lines, and distinct orders from a bitmask of
+    passing filters OR-ed per order, so no line is repeated per filter.
+    """
+    n = filters.count()
+    if n > UNROLLED_FILTERS:
+        return _executive_dashboard_by_pairs(features, filters)
+    conds = filter_conditions(filters.collect())
+    if not conds:
+        return _executive_dashboard_by_pairs(features, filters)
+    measures = ["order_id"] + list(_SUMS.values()) + list(_MEANS.values())
+    flagged = features.select(*dict.fromkeys(measures), *[c.alias(f"_f{i}") for i, (_, c) in enumerate(conds)])
+    aggs = []
+    for i in range(len(conds)):
+        p = F.col(f"_f{i}")
+        aggs.append(F.count_if(p).alias(f"_lines{i}"))
+        aggs += [F.sum(F.when(p, F.col(src))).alias(f"_{name}{i}") for name, src in _SUMS.items()]
+        aggs += [F.avg(F.when(p, F.col(src))).alias(f"_{name}{i}") for name, src in _MEANS.items()]
+    kpis = flagged.agg(*aggs)
+    words = (len(conds) + 62) // 63
+    masks = []
+    for w in range(words):
+        bits = [F.when(F.col(f"_f{i}"), F.lit(1 << (i - 63 * w))).otherwise(F.lit(0))
+                for i in range(63 * w, min(63 * (w + 1), len(conds)))]
+        masks.append(sum(bits[1:], bits[0]).cast("long").alias(f"_m{w}"))
+    per_order = (flagged.where(F.col("order_id").isNotNull()).select("order_id", *masks)
+                 .groupBy("order_id").agg(*[F.bit_or(f"_m{w}").alias(f"_m{w}") for w in range(words)]))
+    orders = per_order.agg(*[
+        F.count_if(F.col(f"_m{i // 63}").bitwiseAND(F.lit(1 << (i % 63))) != 0).alias(f"_orders{i}")
+        for i in range(len(conds))])
+    both = kpis.crossJoin(orders)
+    rows = F.array(*[F.struct(
+        F.lit(fid).cast("long").alias("filter_id"),
+        F.col(f"_lines{i}").cast("long").alias("lines"),
+        F.col(f"_orders{i}").cast("long").alias("orders"),
+        *[F.col(f"_{name}{i}").alias(name) for name in _SUMS],
+        *[F.col(f"_{name}{i}").alias(name) for name in _MEANS]) for i, (fid, _) in enumerate(conds)])
+    out = both.select(F.explode(rows).alias("r")).select("r.*")
+    return out.select("filter_id", "lines", "orders", "total_sales", "total_profit", "total_cost",
+                      F.col("total_units").cast("long").alias("total_units"), *_MEANS)
+
+
+def _executive_dashboard_by_pairs(features: DataFrame, filters: DataFrame) -> DataFrame:
+    """Executive KPIs per saved filter by pairing lines with the filters they pass."""
     member = filter_memberships(features, filters, KPI_INPUTS + list(FILTER_LISTS.values()))
     kpis = executive_kpis(member, "filter_id")
     ids = filters.select("filter_id")
