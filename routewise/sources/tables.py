@@ -61,7 +61,9 @@ def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """
     if fmt == "csv":
         df = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("encoding", "UTF-8").csv(path))
+              .option("multiLine", True).option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
     else:
         df = spark.read.format(fmt).load(path)
     return bind_by_name(df, RAW_COLUMNS, required=[n for n, _ in SOURCE_COLUMNS])

@@ -92,6 +92,15 @@ def test_approximate_median_distance(spark, base):
     assert r.lines_filled == km.where(F.col("shipping_distance_km").isNull()).count()
 
 
+def test_text_store_keeps_empty_strings_and_nulls(spark, tmp_path):
+    from routewise.sources.stores import read_csv, write_csv
+    # Made-up rows: an empty string, a null, spaces and a quote.
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "  a, \"b\" "), (4, "\n")], "k long, s string")
+    write_csv(df, str(tmp_path / "t"))
+    back = read_csv(spark, str(tmp_path / "t"), df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_store_feature_table_round_trips_as_text(spark, base):
     f = jobs.build_feature_table(spark, base)
     back = jobs.store_feature_table(spark, base, fmt="csv")
@@ -151,3 +160,20 @@ def test_unrolled_and_array_scoring_agree(spark, base):
     a = rank_candidates(score_lines(ws.features(), ws.dims()))
     b = rank_candidates(ws.scored_lines())
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_extract_binds_by_name(spark, base, tmp_path):
+    from routewise.sources.stores import CSV_OPTIONS
+    from routewise.sources.tables import read_order_lines, table_path
+    raw = read_order_lines(spark, table_path(base, "order_lines"))
+    path = str(tmp_path / "extract")
+    reordered = raw.select(*reversed(raw.columns))
+    reordered.write.options(**{**CSV_OPTIONS, "nullValue": ""}).csv(path)
+    back = read_order_lines(spark, path, fmt="csv")
+    assert back.schema == raw.schema
+    # An extract's empty text field reads as missing, as in the source's CSV reader.
+    expected = raw.select([F.when(F.col(c) != "", F.col(c)) if t == "string" else F.col(c)
+                           for c, t in raw.dtypes])
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    postal = back.where(F.col("postal_code").startswith("0")).count()
+    assert postal == raw.where(F.col("postal_code").startswith("0")).count()
