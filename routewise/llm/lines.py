@@ -3,9 +3,9 @@
 An exact set-similarity join over the distinct token sets of all lines, in
 DataFrame operations only.  A line's tokens are ordered by rarity.  Two sets
 whose Jaccard similarity reaches the threshold share a token among the first
-few of each (prefix filter), have similar sizes (length filter), and have
-enough tokens left after the shared one (positional filter); what passes all
-three is verified on the whole sets.
+few of each (prefix filter), have similar sizes (length filter), have enough
+tokens left after the shared one (positional filter), and differ in few bits
+when each token flips one of 256; what passes is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -17,12 +17,19 @@ from routewise.functions.sizing import broadcast_if_small
 from routewise.llm.shared import settled
 
 BUCKETS = 1 << 16
+WORDS = 4  # 64-bit words of a line's bit map
 
 
 def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[ \t\r\f\x0B]+")
 
 
+def _flipped(word: int) -> Column:
+    """One word of the bit map in which each token flips a bit."""
+    return F.expr(f"aggregate(filter(tokens, token -> (token >> 6 & {WORDS - 1}) = {word}), 0L,"
+                  " (bits, token) -> bits ^ shiftleft(1L, cast(token & 63 as int)))")
+
+
 def rarity_ranks(docs: DataFrame) -> list[int]:
     """Rank of each of 65,536 token buckets, from the rarest to the most frequent.
 
@@ -52,33 +59,55 @@ def token_lines(docs: DataFrame, ranks: list[int]) -> DataFrame:
 
     words = F.filter(_words(F.col("line")), lambda word: word != "")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select(F.struct("doc_id", "line_no").alias("at"), F.array_sort(F.array_distinct(F.transform(words, number))).alias("tokens"))
-            .where(F.size("tokens") > 0))
+            .where(F.col("line").rlike(r"[^ \t\r\f\x0B]"))
+            .select(F.struct("doc_id", "line_no").alias("at"), F.sort_array(F.array_distinct(F.transform(words, number))).alias("tokens")))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that share a prefix token and pass every filter; ``a`` occurs first."""
+    a, b = (side.select("token", *[F.col(c).alias(f"{c}_{name}") for c in ("at", "size", "bits", "place")])
+            for side, name in ((earlier, "a"), (later, "b")))
+    total = F.col("size_a") + F.col("size_b")
+    needed = F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
+    possible = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    # Tokens of both sets cancel out, so each bit that differs stands for at least one that only one set has.
+    unshared = sum(F.bit_count(F.col(f"bits_a.w{i}").bitwiseXOR(F.col(f"bits_b.w{i}"))) for i in range(WORDS))
+    return (b.join(a, (b["token"] == a["token"]) & (F.col("at_a") < F.col("at_b"))
+                   & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-9)
+                   & (possible >= needed) & (unshared <= total - 2 * needed))
+            .select(F.col("at_a").alias("a"), F.col("at_b").alias("b")).distinct())
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, ranks: list[int], threshold: float) -> DataFrame:
+    """``at`` of the later sets of ``pairs`` whose Jaccard similarity to their partner reaches the threshold."""
+    pairs = settled(pairs)
+    wanted = settled(pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct())
+    holders = broadcast_if_small(settled(wanted.select("at.doc_id").distinct()))
+    whole = settled(token_lines(docs.join(holders, "doc_id", "left_semi"), ranks)
+                    .join(broadcast_if_small(wanted), "at", "left_semi").dropDuplicates(["at"]))
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return (pairs.join(whole.select(F.col("at").alias("a"), F.col("tokens").alias("tokens_a")), "a")
+            .join(whole.select(F.col("at").alias("b"), F.col("tokens").alias("tokens_b")), "b")
+            .where(shared >= threshold * (F.size("tokens_a") + F.size("tokens_b") - shared) - 1e-9)
+            .select(F.col("b").alias("at")).distinct())
 
 
-def similar_sets(firsts: DataFrame, docs: DataFrame, ranks: list[int], threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` (where each set first occurs) of distinct token sets at or above the threshold.
+def later_sets(firsts: DataFrame, docs: DataFrame, ranks: list[int], threshold: float) -> DataFrame:
+    """``at`` of every distinct token set that is similar to one that occurs earlier.
 
-    ``firsts`` has a row for each distinct set: ``at``, ``size`` and ``prefix``.
+    ``firsts`` has a row for each distinct set: ``at`` (where it first occurs),
+    ``size``, ``bits`` and ``prefix``.  One earlier partner is enough, so a
+    set is first compared with the earliest holder of each of its prefix
+    tokens.  That settles groups of near copies without forming their pairs;
+    only sets without a match so far are joined with all holders.
     """
     # Sets too small to differ and still reach the threshold have no partner.
     tokens = (firsts.where(F.col("size") >= F.lit(threshold / (1 - threshold) - 1e-9))
-              .select("at", "size", F.posexplode("prefix").alias("place", "token")))
-    a, b = (tokens.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("at", "size", "place")]) for side in "ab")
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - 1e-9)
-    possible = 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) - 1
-    pairs = settled(a.join(b, (a["token"] == b["token"]) & (F.col("at_a") < F.col("at_b"))
-                           & (F.col("size_a") >= F.col("size_b") * threshold - 1e-9)
-                           & (F.col("size_b") >= F.col("size_a") * threshold - 1e-9) & (possible >= needed))
-                    .select(F.col("at_a").alias("a"), F.col("at_b").alias("b")).distinct())
-    wanted = settled(pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct())
-    holders = broadcast_if_small(settled(wanted.select("at.doc_id").distinct()))
-    whole = token_lines(docs.join(holders, "doc_id", "left_semi"), ranks).join(wanted, "at", "left_semi").dropDuplicates(["at"])
-    whole = settled(whole)
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (pairs.join(whole.select(F.col("at").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-            .join(whole.select(F.col("at").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-            .where(shared >= threshold * (F.size("tokens_a") + F.size("tokens_b") - shared) - 1e-9).select("a", "b"))
+              .select("at", "size", "bits", F.posexplode("prefix").alias("place", "token")))
+    earliest = tokens.groupBy("token").agg(F.min(F.struct("at", "size", "bits", "place")).alias("set")).select("token", "set.*")
+    found = settled(_verified(_candidates(tokens, earliest, threshold), docs, ranks, threshold))
+    rest = tokens.join(broadcast_if_small(found), "at", "left_anti")
+    return found.union(_verified(_candidates(rest, tokens, threshold), docs, ranks, threshold))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -96,13 +125,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     prefix = F.slice("tokens", 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
     lines = settled(token_lines(docs, ranks).select(
         "at", F.struct(F.xxhash64("tokens").alias("x"), F.xxhash64(F.lit(1), "tokens").alias("y")).alias("set"),
-        size.alias("size"), prefix.alias("prefix")))
-    firsts = settled(lines.groupBy("set").agg(F.min("at").alias("at"), F.max("size").alias("size"), F.min_by("prefix", "at").alias("prefix")))
-    pairs = similar_sets(firsts, docs, ranks, threshold)
-    # b is the later of a pair, so only b's lines can have their first match moved forward.
-    earlier = pairs.groupBy(F.col("b").alias("at")).agg(F.min("a").alias("match"))
-    sets = firsts.join(earlier, "at", "left").select("set", F.least("at", "match").alias("first"))
-    return (lines.join(sets, "set").where("at > first").groupBy("at.doc_id")
+        size.alias("size"), F.struct(*[_flipped(i).alias(f"w{i}") for i in range(WORDS)]).alias("bits"),
+        prefix.alias("prefix")))
+    firsts = settled(lines.groupBy("set").agg(F.min("at").alias("at"), F.max("size").alias("size"), F.max("bits").alias("bits"),
+                                               F.min_by("prefix", "at").alias("prefix")))
+    similar = later_sets(firsts, docs, ranks, threshold).withColumn("similar", F.lit(True))
+    sets = firsts.join(similar, "at", "left").select("set", F.col("at").alias("first"), "similar")
+    return (lines.join(sets, "set").where("similar or at > first").groupBy("at.doc_id")
             .agg(F.array_sort(F.collect_set("at.line_no")).alias("removed")))
 
 

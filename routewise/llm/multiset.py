@@ -15,14 +15,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from routewise.llm.shared import settled
+from routewise.llm.shared import dealt_in_order
 
 EXACT = 8        # 32-bit numbers from the paragraph's hash
 SIMILAR = 256    # 16-bit numbers from its word pairs
@@ -85,27 +83,9 @@ def compare_with_next(docs: DataFrame, range_rows: int = 8192) -> DataFrame:
     first.  Rows with equal ids are ordered by text, null ids come first, null
     texts are empty.  Columns: ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next``.
-
-    Documents are dealt into ranges of ids that begin at about every
-    ``range_rows``-th id; the first document of a range also goes, as a
-    look-ahead, to the end of the range before it.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(-2 ** 63)).cast("long").alias("place"))
-    places = docs.select("place")
-    begins = settled(places.where(F.pmod(F.xxhash64("place"), F.lit(range_rows)) == 0)
-                     .unionByName(places.agg(F.min("place").alias("place")).where("place is not null")).distinct())
-    starts = np.sort(begins.toPandas()["place"].to_numpy(np.int64))
-    shared = docs.sparkSession.sparkContext.broadcast(starts)
-
-    @pandas_udf("array<int>")
-    def ranges(place: pd.Series) -> pd.Series:
-        """The range that holds an id and, if it begins there, the range before it."""
-        starts, values = shared.value, place.to_numpy()
-        own = np.searchsorted(starts, values, "right") - 1
-        return pd.Series([[r, (r - 1) % len(starts)] if first else [r]
-                          for r, first in zip(own.tolist(), starts[own] == values)])
-
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +109,6 @@ def compare_with_next(docs: DataFrame, range_rows: int = 8192) -> DataFrame:
                 kinds = (pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    return (docs.select("*", F.posexplode(ranges("place")).alias("ahead", "part"))
-            .repartition("part").sortWithinPartitions("part", "ahead", "place", "text")
-            .select("doc_id", "text", "part", (F.col("ahead") > 0).alias("ahead"))
+    return (dealt_in_order(docs, "place", range_rows, "text").select("doc_id", "text", "part", "ahead")
             .mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string,"
                              " edited_fingerprint string, near_edited double, near_next double"))

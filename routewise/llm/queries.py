@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm import decontaminate, language, lines, multiset, packing, simhash
+from routewise.llm import decontaminate, language, likelihood, lines, multiset, packing, pages, simhash, subword, suffixes
 from routewise.llm.shared import read_documents
 
 
@@ -16,6 +16,30 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
 
 
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(spark.read.parquet(f"{base_dir}/pages.parquet"))
+
+
+def deduplicated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings of earlier ones, as a digest."""
+    kept = suffixes.drop_repeated_strings(read_documents(spark, base_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    documents = read_documents(spark, base_dir)
+    held_out = F.coalesce(in_fold(7, 2), F.lit(False))
+    model = likelihood.fit_words(documents.where(~held_out), subword.load_vocabulary(os.environ["TOKENIZER_DIR"]))
+    return likelihood.score_documents(documents, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of subword tokens of every document."""
+    return subword.count_tokens(read_documents(spark, base_dir), subword.load_vocabulary(os.environ["TOKENIZER_DIR"]))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 2048."""
     return packing.pack_documents(read_documents(spark, base_dir), os.environ["TOKENIZER_DIR"])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from bisect import bisect_right
 from functools import reduce
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from routewise.plans.workspace import scratch_root
 
@@ -53,6 +56,31 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def dealt_in_order(rows: DataFrame, key: str, range_rows: int, *ties: str) -> DataFrame:
+    """Deal ``rows`` into ranges of the non-null column ``key`` so that neighbours meet.
+
+    Adds ``part`` (the range) and ``ahead``.  Each range lies sorted by ``key``
+    and ``ties`` in one partition and ends with the rows of the next range's
+    first key, marked ``ahead``; after the last range comes the first.  Ranges
+    begin at about every ``range_rows``-th key, chosen by hash; only those keys
+    visit the driver.
+    """
+    keys = rows.select(F.col(key).alias("key"))
+    begins = settled(keys.where(F.pmod(F.xxhash64("key"), F.lit(range_rows)) == 0)
+                     .unionByName(keys.agg(F.min("key").alias("key")).where("key is not null")).distinct())
+    shared = rows.sparkSession.sparkContext.broadcast(sorted(row[0] for row in begins.collect()))
+
+    @pandas_udf("array<int>")
+    def ranges(values: pd.Series) -> pd.Series:
+        """The range that holds a key and, if it begins there, the range before it."""
+        starts = shared.value
+        own = [bisect_right(starts, value) - 1 for value in values]
+        return pd.Series([[r, (r - 1) % len(starts)] if starts[r] == value else [r] for r, value in zip(own, values)])
+
+    return (rows.select("*", F.posexplode(ranges(key)).alias("_copy", "part")).withColumn("ahead", F.col("_copy") > 0).drop("_copy")
+            .repartition("part").sortWithinPartitions("part", "ahead", key, *ties))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with its component.
 
