@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ GRAM = 24
 HEAD = 8  # bytes of the smallest gram's hash at the front of an entry
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers; bytes of equal weight lie together, where they resemble each other."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    rows = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(rows.T).reshape(-1).view(kind)
+
+
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` neighbours."""
     covered = 1
@@ -83,16 +94,16 @@ def front_code(entries: list[tuple[bytes, int, int]]) -> dict[str, bytes]:
         sizes.append(len(text) - known)
         counts.append(1)
         before = text
-    return {"rest": b"".join(rest), "shared": np.array(shared, np.int32).tobytes(), "sizes": np.array(sizes, np.int32).tobytes(),
-            "counts": np.array(counts, np.int32).tobytes(), "docs": np.array([e[1] for e in entries], np.int64).tobytes(),
-            "places": np.array([e[2] for e in entries], np.int64).tobytes()}
+    return {"rest": zstandard.compress(b"".join(rest), 1), "shared": packed(np.array(shared, np.int32)), "sizes": packed(np.array(sizes, np.int32)),
+            "counts": packed(np.array(counts, np.int32)), "docs": packed(np.array([e[1] for e in entries], np.int64)),
+            "places": packed(np.array([e[2] for e in entries], np.int64))}
 
 
 def read_run(rest: bytes, shared: bytes, sizes: bytes, counts: bytes, docs: bytes, places: bytes) -> Iterator[tuple]:
     """Entries of a front-coded run: prefix shared with the one before, string, documents, positions."""
-    documents, positions = np.frombuffer(docs, np.int64), np.frombuffer(places, np.int64)
+    rest, documents, positions = zstandard.decompress(rest), unpacked(docs, np.int64), unpacked(places, np.int64)
     text, at, first = b"", 0, 0
-    for known, size, count in zip(*(np.frombuffer(x, np.int32).tolist() for x in (shared, sizes, counts))):
+    for known, size, count in zip(*(unpacked(x, np.int32).tolist() for x in (shared, sizes, counts))):
         text = text[:known] + rest[at:at + size]
         yield known, text, documents[first:first + count], positions[first:first + count]
         at, first = at + size, first + count
@@ -196,13 +207,13 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             ids, owners = np.unique(owners, return_inverse=True)
             edges = np.searchsorted(keys, np.arange(buckets + 1) << 32)
             yield pa.RecordBatch.from_pylist(
-                [{"bucket": b, "keys": (keys[i:j] & 0xFFFFFFFF).astype(np.uint32).tobytes(), "owners": owners[i:j].astype(np.uint32).tobytes(), "ids": ids.tobytes()}
+                [{"bucket": b, "keys": packed((keys[i:j] & 0xFFFFFFFF).astype(np.uint32)), "owners": packed(owners[i:j].astype(np.uint32)), "ids": packed(ids)}
                  for b, (i, j) in enumerate(zip(edges.tolist(), edges[1:].tolist())) if i < j],
                 pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()), ("ids", pa.binary())]))
 
     def repeated(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["keys"]])
-        owners = np.concatenate([np.frombuffer(ids, np.int64)[np.frombuffer(x, np.uint32)] for x, ids in zip(rows["owners"], rows["ids"])])
+        keys = np.concatenate([unpacked(x, np.uint32) for x in rows["keys"]])
+        owners = np.concatenate([unpacked(ids, np.int64)[unpacked(x, np.uint32)] for x, ids in zip(rows["owners"], rows["ids"])])
         order = np.argsort(keys, kind="stable")
         keys, owners = keys[order], owners[order]
         same = keys[1:] == keys[:-1]
