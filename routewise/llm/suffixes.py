@@ -2,7 +2,7 @@
 
 Every string of 50 bytes that two documents share is found by a distributed
 merge sort of suffixes.  Which suffixes are sorted depends on content alone:
-each 50-byte window is represented by the smallest hash among its 24-byte
+each 50-byte window is represented by the smallest hash among its 32-byte
 grams, and a run of windows with the same smallest gram forms one entry.  Equal
 windows thus always meet.  Grams that only one document has are left out
 first.  Every task sorts its entries and sends them front-coded: the length of
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from routewise.llm.shared import settled, slices, text_bytes
 
-GRAM = 24
+GRAM = 32  # bytes, a multiple of 8
 HEAD = 8  # bytes of the smallest gram's hash at the front of an entry
 
 
@@ -56,14 +56,11 @@ def smallest_grams(text: bytes, length: int) -> np.ndarray:
     for step in (1, 2, 4):  # eight neighbouring bytes as one number
         word = word[:-step] | word[step:] << np.uint64(8 * step)
     end = len(text) - GRAM + 1
-    mixed = word[:end] * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(29)
-    mixed += word[8:end + 8]
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(32)
-    mixed += word[16:end + 16]
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
+    mixed = np.zeros(end, np.uint64)
+    for at in range(0, GRAM, 8):
+        mixed += word[at:end + at]
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(31)
     return _sliding(mixed, length - GRAM + 1, np.minimum)
 
 
@@ -190,11 +187,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = settled(docs.select("doc_id", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")))
     copies = whole_copies(texts)
     total = texts.agg(F.sum("bytes")).first()[0] or 0
-    # About one byte in 14 is a window's smallest gram; a bucket gets some million of them.
+    # About one byte in 10 is a window's smallest gram; a bucket gets some million of them.
     buckets = max(1, total // 12_000_000)
 
     def keys_of(grams: np.ndarray) -> np.ndarray:
-        """Bucket and 32 further bits of a gram's hash."""
+        """Bucket and, below it, 32 further bits of a gram's hash."""
         return (grams % np.uint64(buckets) << np.uint64(32) | grams // np.uint64(buckets) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
     def send_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,10 +215,10 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         keys, owners = keys[order], owners[order]
         same = keys[1:] == keys[:-1]
         twice = np.r_[False, same] | np.r_[same, False]
-        return pd.DataFrame({"doc_id": owners[twice], "key": (int(key[0]) << 32) + keys[twice].astype(np.int64)})
+        return pd.DataFrame({"doc_id": owners[twice], "key": keys[twice].view(np.int32)})
 
     grams = (docs.mapInArrow(send_grams, "bucket long, keys binary, owners binary, ids binary")
-             .groupBy("bucket").applyInPandas(repeated, "doc_id long, key long"))
+             .groupBy("bucket").applyInPandas(repeated, "doc_id long, key int"))
     wanted = grams.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +228,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 grams = smallest_grams(text, length)
                 edges = np.r_[0, np.flatnonzero(grams[1:] != grams[:-1]) + 1, len(grams)]
                 grams = grams[edges[:-1]]
-                known = np.isin(keys_of(grams), keys.values.to_numpy())
+                known = np.isin(keys_of(grams).astype(np.uint32), keys.values.to_numpy().view(np.uint32))
                 heads, grams = grams[known].astype(">u8").tobytes(), grams[known]
                 for i, (start, end, bucket) in enumerate(zip(edges[:-1][known].tolist(), edges[1:][known].tolist(), (grams % np.uint64(buckets)).tolist())):
                     runs.setdefault(bucket, []).append((heads[HEAD * i:HEAD * i + HEAD] + text[start:end - 1 + length], doc_id, start))
