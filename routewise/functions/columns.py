@@ -117,10 +117,3 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
 def ratio(num, den) -> Column:
     """num / den; null when either is null or den is 0, never infinity."""
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
-
-
-def scale_0_100(x, lo, hi, *, constant_value: float = 50.0) -> Column:
-    """(x - lo) / (hi - lo) * 100; a zero range gives ``constant_value``."""
-    x, lo, hi = col_(x), col_(lo), col_(hi)
-    return (F.when(hi == lo, F.lit(constant_value))
-            .otherwise((x - lo) / (hi - lo) * F.lit(100.0)))

@@ -13,7 +13,6 @@ changes neither least-squares fitted values nor tree splits.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +26,12 @@ from routewise.schema import LEAD_TIME, REGRESSION_CATEGORICALS, REGRESSION_NUME
 
 CANDIDATE_ORDER = ["linear", "random_forest", "gradient_boosting"]
 DEEP_BOOSTING = "deep_gradient_boosting"
+# Forest leaves hold at least so many lines: smaller ones only fit the noise
+# of the label and double the training time.
+MIN_LEAF_ROWS = 20
+# Training lines per partition.  MLlib's trees depend on how rows are dealt,
+# so the layout follows from the data alone, not from the number of cores.
+PARTITION_ROWS = 250_000
 
 
 def candidate_regressor(name: str, label: str = LEAD_TIME, seed: int = 42):
@@ -35,12 +40,12 @@ def candidate_regressor(name: str, label: str = LEAD_TIME, seed: int = 42):
     if name == "linear":
         return LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0,
                                 standardization=False, fitIntercept=True, **common)
-    # Larger node-statistics batches and cached node ids cut the passes over
-    # the data that deep trees need; they do not change the fitted trees.
-    trees = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+    # Larger node-statistics batches cut the passes over the data that deep
+    # trees need; they do not change the fitted trees.
+    trees = dict(maxMemoryInMB=1024, cacheNodeIds=False)
     if name == "random_forest":
         return RandomForestRegressor(numTrees=200, maxDepth=12, featureSubsetStrategy="all",
-                                     seed=seed, **trees, **common)
+                                     minInstancesPerNode=MIN_LEAF_ROWS, seed=seed, **trees, **common)
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=200, maxDepth=3, stepSize=0.08, seed=seed,
                             lossType="squared", **trees, **common)
@@ -124,15 +129,23 @@ class FittedCandidate:
         return (sum((x - m) ** 2 for x in self.cv_r2) / len(self.cv_r2)) ** 0.5
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small training set at least one partition per core, so that
-    tree training uses every core; larger inputs are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def training_layout(train: DataFrame) -> DataFrame:
+    """The training lines dealt by ``row_id`` and sorted, alike on every machine.
+
+    Small sets stay in one partition: independent fits run side by side, which
+    uses the cores better than spreading each small fit over all of them.
+    """
+    parts = 1 + train.count() // PARTITION_ROWS
+    return train.repartition(parts, "row_id").sortWithinPartitions("row_id")
 
 
 def fit_candidate(train: DataFrame, name: str, label: str = LEAD_TIME) -> PipelineModel:
-    return regression_pipeline(name, label).fit(spread(train))
+    """Preprocessing and regressor fitted on ``train``."""
+    rows = training_layout(train).persist()
+    try:
+        return regression_pipeline(name, label).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def fold_r2(rows: DataFrame, name: str, fold: int, label: str = LEAD_TIME) -> float:
@@ -143,32 +156,6 @@ def fold_r2(rows: DataFrame, name: str, fold: int, label: str = LEAD_TIME) -> fl
     return _metrics(model.transform(held), label)["r2"]
 
 
-def compare_candidates(features: DataFrame, names=tuple(CANDIDATE_ORDER), *, label: str = LEAD_TIME,
-                       folds: int = FOLDS, cross_validate: bool = True,
-                       parallelism: int = 4) -> list[FittedCandidate]:
-    """Fit each candidate on the training lines, score the test lines and,
-    optionally, cross-validate on the training folds.  Independent fits run
-    concurrently as separate Spark jobs."""
-    rows = design_rows(features, label).persist()
-    train = rows.where(~F.col("is_test"))
-    test = rows.where(F.col("is_test"))
-
-    def fit_one(name):
-        model = fit_candidate(train, name, label)
-        m = _metrics(model.transform(test), label)
-        return FittedCandidate(name, model, m["rmse"], m["mae"], m["r2"])
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(fit_one, names))
-        if cross_validate:
-            jobs = {(c.name, f): pool.submit(fold_r2, rows, c.name, f, label)
-                    for c in fitted for f in range(folds)}
-            for c in fitted:
-                c.cv_r2 = [jobs[(c.name, f)].result() for f in range(folds)]
-    rows.unpersist()
-    return fitted
-
-
 def cross_validation_rows(spark, fitted: list[FittedCandidate]) -> DataFrame:
     data = [(c.name, f, float(r)) for c in fitted for f, r in enumerate(c.cv_r2)]
     return spark.createDataFrame(data, "model string, fold int, r2 double")
@@ -264,12 +251,6 @@ def standardize_features(features: DataFrame) -> DataFrame:
     return joined.select("row_id", F.explode(F.array(*zs)).alias("x")).select("row_id", "x.feature", "x.z")
 
 
-def predict_rows(model: PipelineModel, features: DataFrame, label: str = LEAD_TIME) -> DataFrame:
-    """row_id, label and prediction for scorable lines."""
-    rows = design_rows(features, label)
-    return model.transform(rows).select("row_id", F.col(label).alias("label"), "prediction", "is_test")
-
-
 def save_model(model: PipelineModel, name: str, path: str) -> None:
     """Save the model and its name side by side under ``path``."""
     model.write().overwrite().save(f"{path}/model")

@@ -43,10 +43,6 @@ def top_recommendations(recs: DataFrame, top_n: int | None = 5, sample: DataFram
     return first_k(recs, order, top_n, path).select(*RECOMMENDATION_COLUMNS, "rank")
 
 
-def ranked_export_order(recs: DataFrame) -> DataFrame:
-    return recs.orderBy(F.col("score_improvement_points").desc(), F.col("row_id"))
-
-
 def top_reallocated_products(recs: DataFrame, k: int = 10) -> DataFrame:
     per = (recs.where(F.col("product_name").isNotNull()).groupBy("product_name")
            .agg(F.count("*").alias("recommendations")))
@@ -153,4 +149,3 @@ def order_what_if(features: DataFrame, scored: DataFrame, requests: DataFrame) -
         r2(c["predicted_lead_time_days"] - b["predicted_lead_time_days"]).alias("lead_time_change"),
         r2(b["adjusted_profit"] - c["adjusted_profit"]).alias("profit_change"),
         r1(b["recommendation_score"] - c["recommendation_score"]).alias("score_change"))
-

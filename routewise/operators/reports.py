@@ -95,7 +95,7 @@ def risk_overview(features: DataFrame) -> DataFrame:
     return features.agg(
         F.avg("operational_risk_score").alias("avg_risk"),
         F.avg("recommendation_confidence").alias("avg_confidence"),
-        (F.lit(100.0) * F.count_if(F.col("operational_risk_score") > 65) / F.count("*")).alias("pct_high_risk"),
+        F.try_divide(F.lit(100.0) * F.count_if(F.col("operational_risk_score") > 65), F.count("*")).alias("pct_high_risk"),
     )
 
 
@@ -133,7 +133,7 @@ def lines_below(features: DataFrame, threshold: float | None) -> DataFrame:
         F.count_if(F.col("profit_margin") < t).cast("long").alias("lines_below"),
         F.count("*").alias("_n"),
     ).select("threshold", "lines_below",
-             (F.lit(100.0) * F.col("lines_below") / F.col("_n")).alias("pct_below"))
+             F.try_divide(F.lit(100.0) * F.col("lines_below"), F.col("_n")).alias("pct_below"))
 
 
 def low_margin_summary(features: DataFrame, p: float = 0.1) -> DataFrame:

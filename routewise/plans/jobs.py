@@ -364,10 +364,11 @@ def _comparison(ws: Workspace) -> list:
     def build():
         from concurrent.futures import ThreadPoolExecutor
         rows = _design(ws)
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            cv = {(n, f): pool.submit(models.fold_r2, rows, n, f)
-                  for n in models.CANDIDATE_ORDER for f in range(sampling.FOLDS)}
+        # Small fits keep one core busy each; the longest go first.
+        with ThreadPoolExecutor(max_workers=max(4, ws.spark.sparkContext.defaultParallelism)) as pool:
             fits = pool.submit(_fits, ws)
+            cv = {(n, f): pool.submit(models.fold_r2, rows, n, f)
+                  for n in ("random_forest", "gradient_boosting", "linear") for f in range(sampling.FOLDS)}
             out = []
             for c in fits.result():
                 out.append(models.FittedCandidate(c.name, c.model, c.rmse, c.mae, c.r2,
@@ -382,6 +383,7 @@ def train_and_select_model(spark, base_dir):
     table = ws.value("comparison_table", lambda: models.comparison_table(spark, fitted))
     best = models.select_best(fitted)
     ws.value("saved_model", lambda: models.save_model(best.model, best.name, ws.path("model")) or True)
+    ws.value("model_report", lambda: stores.write_report(ws.path("model_report"), "models", table) or True)
     return table
 
 
@@ -430,7 +432,10 @@ def encode_categories(spark, base_dir):
 
 
 def save_and_reload_model(spark, base_dir):
-    """Save the selected model with its name, reload it, score every line with both."""
+    """Save the selected model with its name, reload it, score every line with both.
+
+    Lines with a missing model input have no prediction.
+    """
     ws = _ws(spark, base_dir)
     best = _best(ws)
     path = ws.path("saved_model")
@@ -443,7 +448,7 @@ def save_and_reload_model(spark, base_dir):
     rows = models.design_rows(ws.features())
     a = best.model.transform(rows).select("row_id", F.col("prediction").alias("prediction_saved"))
     b = model.transform(rows).select("row_id", F.col("prediction").alias("prediction_loaded"))
-    return a.join(b, "row_id").select("row_id", F.lit(name).alias("model_name"),
+    return ws.features().select("row_id").join(a.join(b, "row_id"), "row_id", "left").select("row_id", F.lit(name).alias("model_name"),
                                       "prediction_saved", "prediction_loaded")
 
 
@@ -480,19 +485,21 @@ def cluster_k_search(spark, base_dir):
     ws = _ws(spark, base_dir)
     table, _ = _k_search(ws)
     ws._values.setdefault("k_search", table)
+    stores.write_report(ws.path("cluster_report"), "clusters", table)
     return table
 
 
 def cluster_routes(spark, base_dir, k: int | None = None):
+    """Route clusters, with the k of the best exact silhouette unless ``k`` is given."""
     ws = _ws(spark, base_dir)
+    if k is not None:
+        return _labelled_routes(ws, segments.best_kmeans(_points(ws), k))
+    table = cluster_k_search(spark, base_dir)
+    return _labelled_routes(ws, _k_search(ws)[1][table.where("is_best").first()["k"]])
+
+
+def _labelled_routes(ws: Workspace, model) -> DataFrame:
     pts = _points(ws)
-    if k is None:
-        table, fitted = _k_search(ws)
-        ws._values.setdefault("k_search", table)
-        best_k = table.where("is_best").first()["k"]
-        model = fitted[best_k]
-    else:
-        model = segments.best_kmeans(pts, k)
     model.setPredictionCol("route_cluster")
     assigned = model.transform(pts).select("row_id", F.col("route_cluster").cast("int"))
     feats = ws.features()
@@ -503,8 +510,11 @@ def cluster_routes(spark, base_dir, k: int | None = None):
 
 
 def segment_routes(spark, base_dir):
-    """Route clusters with k chosen by silhouette, labelled slow to fast."""
-    return cluster_routes(spark, base_dir)
+    """Route clusters labelled slow to fast; k is chosen by a silhouette that needs no pairs of lines."""
+    ws = _ws(spark, base_dir)
+    table, fitted = ws.value("quick_k_search", lambda: segments.quick_k_search(_points(ws)))
+    ws._values.setdefault("k_search", table)
+    return _labelled_routes(ws, fitted[table.where("is_best").first()["k"]])
 
 
 def label_clusters(spark, base_dir):
@@ -522,20 +532,25 @@ def cluster_silhouette(spark, base_dir):
 
 # Whole pipeline -----------------------------------------------------------------
 
-def batch_refresh(spark, base_dir):
+def batch_refresh(spark, base_dir, output: str | None = None):
     """Load, audit, clean, build features, segment, train and select, persist.
 
-    Returns one row per persisted artifact with its location and row count.
+    Writes ``features`` (with the route cluster of every line), ``reports``
+    (audit, clusters and models in one document) and ``model`` under
+    ``output``, where later applications find them; without it they go to the
+    workspace's scratch folder.  Returns one row per artifact with its
+    location and row count.
     """
     ws = _ws(spark, base_dir)
-    steps = []
-    steps.append(("audit_report", ws.path("reports"), store_reports(spark, base_dir).count()))
-    steps.append(("clean_lines", ws.path("clean_lines"), ws.clean_lines().count()))
-    steps.append(("features", ws.path("features"), ws.features().count()))
-    routes = materialize(segment_routes(spark, base_dir), ws.path("route_clusters"))
-    steps.append(("route_clusters", ws.path("route_clusters"), routes.count()))
-    table = train_and_select_model(spark, base_dir)
-    steps.append(("model_comparison", ws.path("model"), table.count()))
-    stores.write_reports(ws.path("reports"), audit=data_quality_audit(spark, base_dir),
-                         clusters=ws._values.get("k_search"), models=table)
+    output = output or ws.path("refresh")
+    routes = segment_routes(spark, base_dir)
+    features = materialize(ws.features().join(routes, "row_id", "left"), f"{output}/features")
+    comparison = train_and_select_model(spark, base_dir)
+    audit_rows = data_quality_audit(spark, base_dir)
+    stores.write_reports(f"{output}/reports", audit=audit_rows, clusters=ws._values.get("k_search"), models=comparison)
+    best = _best(ws)
+    models.save_model(best.model, best.name, f"{output}/model")
+    steps = [("features", f"{output}/features", features.count()),
+             ("reports", f"{output}/reports", audit_rows.count() + comparison.count()),
+             ("model", f"{output}/model", 1)]
     return spark.createDataFrame(steps, "artifact string, location string, rows long")
