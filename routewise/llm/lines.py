@@ -139,10 +139,11 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines`` (how many went).
 
     All rows and columns stay; a text of which every line goes becomes empty,
-    a null text stays null.
+    a null text stays null.  A column ``removed_lines`` of ``docs`` is replaced.
     """
-    removed = settled(repeated_lines(docs, threshold)).withColumnRenamed("doc_id", "of_doc")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("removed", number)), "\n")
-    return (docs.join(removed, docs["doc_id"].eqNullSafe(removed["of_doc"]), "left")
-            .select(*[F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c]
-                      for c in docs.columns], F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")))
+    found = settled(repeated_lines(docs, threshold))
+    removed = found["removed"]
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, number: ~F.array_contains(removed, number)), "\n")
+    return (docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
+            .select(*[F.when(removed.isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c]
+                      for c in docs.columns if c != "removed_lines"], F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines")))
