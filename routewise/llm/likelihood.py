@@ -148,7 +148,7 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, keys, frequencies = shared.value
         trie, end = PieceTrie(pieces), pieces.get("", 0.0)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 24 << 20):
             number: dict[bytes, int] = {}
             texts = []
             for text in text_bytes(batch["text"]):
