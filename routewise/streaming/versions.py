@@ -67,7 +67,21 @@ class VersionStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
+        self.buckets = self._layout(buckets)
+
+    def _layout(self, buckets: int) -> int:
+        """The bucket count the store was created with; a new store records ``buckets``.
+
+        A row's bucket depends on it, so it must not change between sessions.
+        """
+        path = os.path.join(self.root, "layout")
+        try:
+            return self.spark.read.schema("buckets int").json(path).first()["buckets"]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(path)
+        return buckets
 
     # Layout -------------------------------------------------------------
     def _data(self, v: int, b: int | None = None) -> str:
@@ -85,7 +99,9 @@ class VersionStore:
         try:
             m = self.spark.read.schema("bucket int, v int").parquet(os.path.join(self.root, "manifest"))
             rows = m.groupBy("v").agg(F.sort_array(F.collect_list("bucket")).alias("b")).collect()
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         out = sorted((r["v"], r["b"]) for r in rows)
         return [x for x in out if below is None or x[0] < below]
