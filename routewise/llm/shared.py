@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from bisect import bisect_right
 from functools import reduce
@@ -27,6 +28,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as compressed columns to the shared checkpoint folder.
+
+    Like :func:`settled`, but smaller on disk: for tables that grow with the texts.
+    """
+    path = f"{scratch_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table of a data folder, all columns or those named."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
