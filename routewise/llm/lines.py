@@ -115,16 +115,16 @@ def _prefix_pairs(firsts: DataFrame, found: DataFrame, threshold: float) -> Data
     """Pairs ``a``, ``b`` that share a prefix token and pass every filter; ``a`` occurs first, ``b`` is not in ``found``.
 
     Both sides of the join are the same rows, so Spark shuffles them once.
-    ``left`` counts a set's tokens from the shared one on; ``open`` is the
-    same for sets still without a match and 0 for the others.
+    ``left`` counts a set's tokens from the shared one on, as a negative number
+    for sets in ``found``; both sides must read the same columns.
     """
     marked = firsts.join(broadcast_if_small(found.withColumn("matched", F.lit(True))), "at", "left")
     left = F.col("size") - F.col("place")
     tokens = (marked.select("at", "size", "bits", "matched", F.posexplode("prefix").alias("place", "token"))
-              .select("token", "at", "size", "bits", left.alias("left"), F.when(F.col("matched"), 0).otherwise(left).alias("open")))
+              .select("token", "at", "size", "bits", F.when(F.col("matched"), -left).otherwise(left).alias("left")))
     a, b = _sides(tokens)
     total, needed = _needed(threshold)
-    return (b.join(a, (F.col("token_a") == F.col("token_b")) & (F.least("left_a", "open_b") >= needed)
+    return (b.join(a, (F.col("token_a") == F.col("token_b")) & (F.least(F.abs("left_a"), "left_b") >= needed)
                    & _similar_size_and_bits(total, needed) & (F.col("at_a") < F.col("at_b")))
             .select(F.col("at_a").alias("a"), F.col("at_b").alias("b")).distinct())
 
