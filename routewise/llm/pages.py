@@ -31,6 +31,25 @@ ARTICLE = frozenset("article main".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; anything else ends it, closed or not.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+_LIST_STOPS = frozenset("article aside blockquote dl fieldset form main menu nav ol section table td th ul".split())
+#: Start tags that end an open element whose end tag was left out: the elements they end, and those they can't reach beyond.
+IMPLIED_ENDS = {
+    **dict.fromkeys("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+                    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split(),
+                    [(frozenset(["p"]), frozenset("button caption object table td template th".split()))]),
+    "body": [(frozenset(["head"]), frozenset())],
+    **dict.fromkeys(("td", "th"), [(frozenset("td th".split()), frozenset("table template tr".split()))]),
+    "tr": [(frozenset("caption colgroup td th tr".split()), frozenset("table template".split()))],
+    **dict.fromkeys("colgroup tbody tfoot thead".split(),
+                    [(frozenset("caption colgroup tbody td tfoot th thead tr".split()), frozenset("table template".split()))]),
+    **dict.fromkeys(("rp", "rt"), [(frozenset("rp rt".split()), frozenset(["ruby"]))]),
+    "option": [(frozenset(["option"]), frozenset(["datalist"]))],
+}
+IMPLIED_ENDS["li"] = [(frozenset(["li"]), _LIST_STOPS), *IMPLIED_ENDS["li"]]
+for _term in ("dd", "dt"):
+    IMPLIED_ENDS[_term] = [(frozenset("dd dt".split()), _LIST_STOPS), *IMPLIED_ENDS[_term]]
 #: Words in a class, id or role that mark what surrounds the text.
 ROLES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
                   "contentinfo disqus menu modal navbar navigation newsletter notice popup promo related reply replies respond "
@@ -66,11 +85,35 @@ class BlockReader(HTMLParser):
             return "chrome"
         return "article" if tag in ARTICLE else ""
 
+    def close_from(self, at: int) -> None:
+        """Close the open elements from position ``at`` on."""
+        if any(kind for _, kind in self.open[at:]):
+            self.end_block()
+        for _, kind in self.open[at:]:
+            if kind:
+                self.depth[kind] -= 1
+        del self.open[at:]
+
+    def close_implied(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends without an end tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.close_from(len(self.open) - 1)
+        for ended, stops in IMPLIED_ENDS.get(tag, ()):
+            found = None
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in stops:
+                    break
+                if self.open[at][0] in ended:
+                    found = at
+            if found is not None:
+                self.close_from(found)
+
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag == "br":
             self.pieces.append(" ")
         if tag not in INLINE:
             self.end_block()
+        self.close_implied(tag)
         if tag in VOID:
             return
         kind = self.kind_of(tag, attributes)
@@ -87,17 +130,14 @@ class BlockReader(HTMLParser):
         # An inline end tag doesn't close the blocks that it stands in.
         if at is None or tag in INLINE and any(name not in INLINE for name, _ in self.open[at:]):
             return
-        if any(kind for _, kind in self.open[at:]):
-            self.end_block()
-        for _, kind in self.open[at:]:
-            if kind:
-                self.depth[kind] -= 1
-        del self.open[at:]
+        self.close_from(at)
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_from(len(self.open) - 1)
         if not self.depth["silent"]:
             self.pieces.append(data)
 

@@ -179,6 +179,17 @@ def test_page_text_without_template(spark):
     assert found == {1: "T & U\none two\nthree", 2: "first page with its own text", 3: "second page with other words", 4: "", 5: ""}
 
 
+def test_end_tags_may_be_left_out():
+    def shown(html):
+        return [text for text, _, in_chrome in pages.read_blocks(html) if not in_chrome]
+
+    assert shown("<html><head><title>T</title><meta charset=utf-8><body><p>one<p>two") == ["one", "two"]
+    assert shown("<head><title>T</title><div>one</div>") == shown("<head><title>T</title>one") == ["one"]
+    assert shown("<div><p class=notice>no<p>one<div>two</div></div>") == ["one", "two"]
+    assert shown("<ul><li class=ad>no<ul><li>no</ul><li>one<li>two</ul>three") == ["one", "two", "three"]
+    assert shown("<dl><dt class=ad>no<dd>one</dl><table><tr><td class=ad>no<td>two<tr class=ad><td>no<tr><td>three</table>") == ["one", "two", "three"]
+
+
 def test_empty_tables(docs, vocabularies):
     none = docs.where(F.lit(False))
     vocabulary = subword.load_vocabulary(vocabularies)
