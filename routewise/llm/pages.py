@@ -1,11 +1,11 @@
-"""Main text of web pages by comparing each page with its nearest neighbour.
+"""Main text of web pages by comparing each page with its nearest neighbours.
 
 Pages of a host are ordered by URL path.  Each page's text blocks are aligned
-with those of a neighbouring page by their longest common subsequence, and
-what both share is the site's template, not the page's text.  Markup that
-names its role settles the rest: menus, forms, adverts and comments are left
-out even if no other page repeats them, and the inside of an article is kept
-even if another page quotes it.
+with those of the neighbouring pages by their longest common subsequence.
+What they share is the site's template if most pages of the host repeat it,
+and otherwise the text of a page that has copies.  Markup that names its role
+settles the rest: menus, forms, adverts and comments are left out even if no
+other page repeats them, and so is what stands outside an article.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from routewise.llm.shared import dealt_in_order
+from routewise.functions.sizing import broadcast_if_small
+from routewise.llm.shared import dealt_in_order, settled, slices, stored
 
 #: Elements that never hold page text.
 SILENT = frozenset("head script style noscript template svg math iframe object canvas select textarea".split())
@@ -150,7 +153,7 @@ def read_blocks(html: str | None) -> list[tuple[str, bool, bool]]:
     return reader.blocks
 
 
-def shared_blocks(own: list[str], other: list[str]) -> set[int]:
+def shared_blocks(own: list[int], other: list[int]) -> set[int]:
     """Positions in ``own`` on a longest common subsequence with ``other``."""
     places = defaultdict(list)
     for j in range(len(other) - 1, -1, -1):
@@ -173,62 +176,90 @@ def shared_blocks(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(own: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]] | None) -> str:
-    """The text blocks of a page that its neighbour's template doesn't explain."""
-    lines = [text for text, _, _ in own]
-    template = shared_blocks(lines, [text for text, _, _ in neighbour]) if neighbour else set()
-    article = [text for text, in_article, in_chrome in own if in_article and not in_chrome]
-    if article:
-        return "\n".join(article)
-    body = [i for i, (_, _, in_chrome) in enumerate(own) if not in_chrome]
-    if sum(len(lines[i]) for i in body if i in template) * 2 > sum(len(lines[i]) for i in body):
-        template = set()  # the neighbour is another copy of the same page
-    return "\n".join(lines[i] for i in body if i not in template)
+def main_blocks(blocks: list[tuple[str, bool, bool]]) -> list[int]:
+    """Positions of the blocks that markup counts as text: an article's inside or, without one, all but menus and the like."""
+    article = [i for i, (_, in_article, in_chrome) in enumerate(blocks) if in_article and not in_chrome]
+    return article or [i for i, (_, _, in_chrome) in enumerate(blocks) if not in_chrome]
+
+
+def block_table(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``hashes`` of all text blocks instead of ``html``, and ``places`` and ``texts`` of the main ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            hashes, places, texts = [], [], []
+            for html in batch["html"].to_pylist():
+                blocks = read_blocks(html)
+                hashes.append(np.array([xxh64_intdigest(text.encode("utf-8", "replace")) for text, _, _ in blocks], np.uint64).view(np.int64))
+                places.append(main_blocks(blocks))
+                texts.append([blocks[i][0] for i in places[-1]])
+            yield pa.RecordBatch.from_arrays(
+                [batch["page_id"].cast(pa.int64()), batch["url"], batch["address"], batch["host"], pa.array(hashes, pa.list_(pa.int64())),
+                 pa.array(places, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string()))],
+                ["page_id", "url", "address", "host", "hashes", "places", "texts"])
+
+    return pages.mapInArrow(run, "page_id long, url string, address string, host string, hashes array<long>, places array<int>, texts array<string>")
+
+
+def usual_blocks(blocks: DataFrame) -> DataFrame:
+    """``host`` and ``usual``: the blocks that more than two thirds of its different pages hold.
+
+    Copies of a page count once.  Hosts with a single page have no row.
+    """
+    different = stored(blocks.where(F.size("hashes") > 0).select("host", F.array_distinct("hashes").alias("hashes")).distinct())
+    hosts = settled(different.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1"))
+    counts = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    return (counts.join(broadcast_if_small(hosts), "host").where("holders * 3 > pages * 2")
+            .groupBy("host").agg(F.collect_list("hash").alias("usual")))
+
+
+def own_text(page: dict, neighbours: list[dict]) -> str:
+    """The main blocks of ``page`` without the template.
+
+    The template is what the page has in common with a neighbour, in the same
+    order, and with most of its host.  The second condition tells it from the
+    text of a page that stands beside its own copy.  A page that has nothing
+    else is kept whole.
+    """
+    usual = set(page["usual"] or ())
+    own = [i for i, value in enumerate(page["hashes"]) if value in usual]
+    template = set()
+    for other in neighbours:
+        shared = shared_blocks([page["hashes"][i] for i in own], [value for value in other["hashes"] if value in usual])
+        template.update(own[i] for i in shared)
+    return "\n".join([text for place, text in zip(page["places"], page["texts"]) if place not in template] or page["texts"])
 
 
 def extract_main_text(pages: DataFrame, range_rows: int = 2048) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars``, one row per row of ``pages``.
 
-    A page is compared with the next one of its host in URL path order, the
-    last of a host with the one before it; a page alone on its host, or cut off
-    from its only neighbour by a range's end, goes by its markup.  Null and
-    empty pages give an empty text.  Host and path come from the URL without
-    scheme, query and fragment; pages without a URL count as one host.
+    A page is compared with the pages before and after it on its host, in URL
+    path order; a page alone on its host goes by its markup.  Null and empty
+    pages give an empty text.  Host and path come from the URL without scheme,
+    query and fragment; pages without a URL count as one host.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
-    pages = pages.select("page_id", "url", "html", address.alias("address"))
-    names = ["page_id", "url", "text", "n_chars"]
+    pages = pages.select("page_id", "url", "html", address.alias("address"), F.lower(F.substring_index(address, "/", 1)).alias("host"))
+    blocks = stored(block_table(pages))
+    blocks = blocks.join(broadcast_if_small(settled(usual_blocks(blocks))), "host", "left")
+    kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = waiting = before = None  # the last page's row, blocks and host; the blocks of the page before it
+        before = page = None
 
-        def finish(following: tuple | None) -> tuple:
-            (page_id, url), blocks, host = waiting
-            partner = next((x[1] for x in (following, before) if x and x[2] == host), None)
-            text = main_text(blocks, partner)
-            return page_id, url, text, len(text)
+        def finish(after: dict | None) -> list[dict]:
+            if page is None or page["beside"]:
+                return []
+            text = own_text(page, [x for x in (before, after) if x and (x["part"], x["host"]) == (page["part"], page["host"])])
+            return [{"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}]
 
-        for batch in batches:
+        for batch in slices(batches, "texts"):
             rows = []
-            for page_id, url, html, address, part, ahead in zip(*(column.to_pylist() for column in batch.columns)):
-                page = (page_id, url), read_blocks(html), address.split("/", 1)[0].lower()
-                if part != current:
-                    if waiting:
-                        rows.append(finish(None))
-                    current, before, waiting = part, None, None
-                if waiting:
-                    rows.append(finish(page))
-                if not ahead:
-                    before, waiting = waiting, page
-                else:
-                    waiting = None
-            if rows:
-                kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
-        if waiting:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, finish(None)))],
-                                             pa.schema(list(zip(names, (pa.int64(), pa.string(), pa.string(), pa.int64())))))
-
-    return (dealt_in_order(pages, "address", range_rows, "page_id", "url", "html")
-            .select("page_id", "url", "html", "address", "part", "ahead")
+            for after in batch.to_pylist():
+                rows += finish(after)
+                before, page = page, after
+            yield pa.RecordBatch.from_pylist(rows, kinds)
+        yield pa.RecordBatch.from_pylist(finish(None), kinds)
+
+    return (dealt_in_order(blocks, "address", range_rows, "page_id", "url", "hashes").withColumnRenamed("ahead", "beside")
+            .select("page_id", "url", "host", "hashes", "places", "texts", "usual", "part", "beside")
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))
