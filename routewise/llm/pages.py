@@ -260,6 +260,6 @@ def extract_main_text(pages: DataFrame, range_rows: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, kinds)
         yield pa.RecordBatch.from_pylist(finish(None), kinds)
 
-    return (dealt_in_order(blocks, "address", range_rows, "page_id", "url", "hashes").withColumnRenamed("ahead", "beside")
-            .select("page_id", "url", "host", "hashes", "places", "texts", "usual", "part", "beside")
+    return (dealt_in_order(blocks, "address", range_rows, "page_id", "url", "hashes", both_sides=True)
+            .select("page_id", "url", "host", "hashes", "places", "texts", "usual", "part", F.expr("ahead or behind").alias("beside"))
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))

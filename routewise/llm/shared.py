@@ -67,29 +67,43 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def dealt_in_order(rows: DataFrame, key: str, range_rows: int, *ties: str) -> DataFrame:
+def dealt_in_order(rows: DataFrame, key: str, range_rows: int, *ties: str, both_sides: bool = False) -> DataFrame:
     """Deal ``rows`` into ranges of the non-null column ``key`` so that neighbours meet.
 
     Adds ``part`` (the range) and ``ahead``.  Each range lies sorted by ``key``
     and ``ties`` in one partition and ends with the rows of the next range's
-    first key, marked ``ahead``; after the last range comes the first.  Ranges
-    begin at about every ``range_rows``-th key, chosen by hash; only those keys
-    visit the driver.
+    first key, marked ``ahead``; after the last range comes the first.  With
+    ``both_sides`` it also begins with the rows of the last key before it,
+    marked ``behind``.  Ranges begin at about every ``range_rows``-th key,
+    chosen by hash; only those keys and the last ones of the ranges visit the driver.
     """
     keys = rows.select(F.col(key).alias("key"))
     begins = settled(keys.where(F.pmod(F.xxhash64("key"), F.lit(range_rows)) == 0)
                      .unionByName(keys.agg(F.min("key").alias("key")).where("key is not null")).distinct())
-    shared = rows.sparkSession.sparkContext.broadcast(sorted(row[0] for row in begins.collect()))
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(sorted(row[0] for row in begins.collect()))
+
+    @pandas_udf("int")
+    def range_of(values: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(shared.value, value) - 1 for value in values])
+
+    ends = keys.groupBy(range_of("key").alias("part")).agg(F.max("key")).collect() if both_sides else []
+    last = context.broadcast({row[0]: row[1] for row in ends})
 
     @pandas_udf("array<int>")
     def ranges(values: pd.Series) -> pd.Series:
-        """The range that holds a key and, if it begins there, the range before it."""
-        starts = shared.value
-        own = [bisect_right(starts, value) - 1 for value in values]
-        return pd.Series([[r, (r - 1) % len(starts)] if starts[r] == value else [r] for r, value in zip(own, values)])
-
-    return (rows.select("*", F.posexplode(ranges(key)).alias("_copy", "part")).withColumn("ahead", F.col("_copy") > 0).drop("_copy")
-            .repartition("part").sortWithinPartitions("part", "ahead", key, *ties))
+        """The range that holds a key, the range before it if the key begins its own, and the range after it if it ends its own."""
+        starts, found = shared.value, []
+        for value in values:
+            own = bisect_right(starts, value) - 1
+            found.append([own, (own - 1) % len(starts) if starts[own] == value else None,
+                          (own + 1) % len(starts) if last.value.get(own) == value else None])
+        return pd.Series(found)
+
+    dealt = rows.select("*", F.posexplode(ranges(key)).alias("_copy", "part")).where("part is not null")
+    dealt = dealt.withColumns({"ahead": F.col("_copy") == 1, "behind": F.col("_copy") == 2}).drop("_copy")
+    dealt = dealt.repartition("part").sortWithinPartitions("part", F.desc("behind"), "ahead", key, *ties)
+    return dealt if both_sides else dealt.drop("behind")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -190,6 +190,13 @@ def test_template_is_told_from_copies(spark):
                      **{20 + i: "copied\nRead more on this site" for i in range(3)}}
 
 
+def test_page_text_does_not_depend_on_ranges(spark):
+    rows = [(i, f"http://{'ab'[i % 2]}.example/{i}", f"<div>Site</div><p>text {i}</p>") for i in range(12)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for range_rows in (1, 2048):
+        assert {r.page_id: r.text for r in pages.extract_main_text(table, range_rows).collect()} == {i: f"text {i}" for i in range(12)}
+
+
 def test_end_tags_may_be_left_out():
     def shown(html):
         return [text for text, _, in_chrome in pages.read_blocks(html) if not in_chrome]
