@@ -71,7 +71,10 @@ class LanguageModel:
     max_distance: float
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        """Columns ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``."""
+        """Columns ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
+
+        A model without languages rejects only texts that are null or have no letter.
+        """
         counts = [trigram_counts(text) for text in texts]
         known = np.array([c is not None for c in counts], bool)
         best, score = np.zeros(len(texts), int), np.zeros(len(texts))
@@ -81,7 +84,7 @@ class LanguageModel:
             best[known], score[known] = likeness.argmax(axis=1), likeness.max(axis=1)
         names = np.array([*self.languages, UNKNOWN], object)
         return pd.DataFrame({"lang_pred": np.where(known, names[best], UNKNOWN), "score": np.clip(score, 0, 1).astype(float),
-                             "rejected": ~known | (1 - score > self.max_distance)})
+                             "rejected": ~known | (len(self.languages) > 0) & (1 - score > self.max_distance)})
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 500, centroids: int = 4,
@@ -128,6 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected``, one row per row of ``docs``.
 
     Null texts and texts without a letter get language ``und``, score 0 and are rejected.
+    A model without languages gives ``und`` and score 0 to all, but rejects no others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -141,7 +145,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text the model doesn't reject."""
+    """The rows of ``docs``, all columns, whose text the model doesn't reject.
+
+    A model that learned no language, as from a table without labels, keeps every text with a letter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

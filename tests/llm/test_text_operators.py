@@ -136,6 +136,11 @@ def test_languages_are_told_apart(spark):
     assert language.keep_known_languages(table, model).count() == 80
 
 
+def test_without_labels_every_text_with_letters_stays(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
+    assert [row.doc_id for row in language.keep_known_languages(table, language.fit_language_model(table)).collect()] == [1]
+
+
 def test_fingerprints_ignore_order_and_follow_edits(docs):
     a, b = "first line here\nsecond line there", "third one"
     both = multiset.Fingerprint().add(a).add(b)
