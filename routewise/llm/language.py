@@ -3,7 +3,8 @@
 Texts become normalised TF-IDF vectors of hashed letter trigrams.  Each
 language is described by a few cluster centroids, since one language can hold
 quite different kinds of text; a text takes the language of the centroid with
-the highest cosine and is rejected if even that one is far away.
+the highest cosine and is rejected if it lies clearly farther from it than
+labelled texts of that language and a similar length do.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from routewise.llm.shared import slices
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
+SIZES = DIMENSIONS.bit_length()  # classes of texts by the bit length of their number of different trigrams
+LEAST_COSINE = 0.05  # what is farther away shares next to nothing with a language
+ENOUGH = 10  # labelled texts that tell how far those of their size lie from the centroids
 
 
 @cache
@@ -61,14 +65,47 @@ def _clusters(rows: np.ndarray, count: int, rounds: int = 20) -> np.ndarray:
     return centres
 
 
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    """Bit length of the number of different trigrams, less one, of each row."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def _least_cosines(rows: np.ndarray, sizes: np.ndarray, centroids: int, slack: float) -> np.ndarray:
+    """The cosine, for each size class, below which a text isn't in the language of ``rows``.
+
+    Each half of the rows is measured against centroids of the other half, as
+    a text is closer to centroids it helped to make.  The limit is ``slack``
+    times the cosine that all but one in a hundred reach.  Short texts lie
+    farther away, so a class with few rows gets half the limit of the next
+    larger one, and the largest classes that of the largest with enough rows.
+    """
+    cosines = np.zeros(len(rows))
+    if len(rows) > 1:
+        for half in (0, 1):
+            cosines[half::2] = (rows[half::2] @ _clusters(rows[1 - half::2], centroids).T).max(axis=1)
+    limits, above = np.full(SIZES, LEAST_COSINE), None
+    for size in range(SIZES - 1, -1, -1):
+        own = cosines[sizes == size]
+        if len(own) >= ENOUGH:
+            found = slack * np.quantile(own, 0.01)
+            if above is None:
+                limits[size:] = found
+            above = found if above is None else min(found, above)
+        elif above is not None:
+            above /= 2
+        if above is not None:
+            limits[size] = above
+    return np.maximum(limits, LEAST_COSINE)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each), their languages, trigram weights and the distance beyond which texts are rejected."""
+    """Centroids (one row each), their languages, trigram weights and, by size class, the cosines below which texts are rejected."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    max_distance: float
+    limits: np.ndarray
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Columns ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
@@ -77,25 +114,27 @@ class LanguageModel:
         """
         counts = [trigram_counts(text) for text in texts]
         known = np.array([c is not None for c in counts], bool)
-        best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+        best, score, far = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts), bool)
         if known.any() and len(self.languages):
-            rows = _unit(np.log1p(np.array([c for c in counts if c is not None])) * self.weights)
+            found = np.array([c for c in counts if c is not None])
+            rows = _unit(np.log1p(found) * self.weights)
             likeness = rows @ self.centroids.T
             best[known], score[known] = likeness.argmax(axis=1), likeness.max(axis=1)
+            far[known] = score[known] < self.limits[best[known], _size_class(found)]
         names = np.array([*self.languages, UNKNOWN], object)
         return pd.DataFrame({"lang_pred": np.where(known, names[best], UNKNOWN), "score": np.clip(score, 0, 1).astype(float),
-                             "rejected": ~known | (len(self.languages) > 0) & (1 - score > self.max_distance)})
+                             "rejected": ~known | far})
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 500, centroids: int = 4,
-                       max_distance: float = 0.95) -> LanguageModel:
+                       slack: float = 2 / 3) -> LanguageModel:
     """Learn centroids from columns ``doc_id``, ``text`` and ``lang``.
 
     At most about ``per_language`` texts of each language are used, chosen by
     a hash of their id; the number of languages is that of the label set.
-    Rows without label or letters teach nothing.  ``max_distance`` is one
-    minus the cosine below which a text is rejected; the default rejects only
-    texts that share next to nothing with any learned language.
+    Rows without label or letters teach nothing.  How far the texts of a
+    language lie from centroids they had no part in sets the limit beyond
+    which others are rejected; ``slack`` is the share of their cosine that suffices.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -115,16 +154,18 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, centroids:
     sample = labelled.where(chosen).mapInArrow(run, "doc_id long, lang string, counts binary").toPandas()
     sample = sample.sort_values(["lang", "doc_id", "counts"], ignore_index=True)
     if sample.empty:
-        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), max_distance)
+        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros((0, SIZES)))
     counts = np.array([np.frombuffer(c, np.uint16) for c in sample["counts"]]).astype(np.float32)
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     rows = _unit(np.log1p(counts) * weights)
-    languages, centres = [], []
+    sizes = _size_class(counts)
+    languages, centres, limits = [], [], []
     for lang, own in sample.groupby("lang").indices.items():
         found = _clusters(rows[own], centroids)
         languages += [lang] * len(found)
         centres.append(found)
-    return LanguageModel(languages, np.vstack(centres).astype(np.float32), weights, max_distance)
+        limits += [_least_cosines(rows[own], sizes[own], centroids, slack)] * len(found)
+    return LanguageModel(languages, np.vstack(centres).astype(np.float32), weights, np.array(limits))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -136,6 +136,18 @@ def test_languages_are_told_apart(spark):
     assert language.keep_known_languages(table, model).count() == 80
 
 
+def test_a_language_left_out_of_training_is_rejected(spark):
+    pick = random.Random(5)
+    common = ["tion", "per"]  # what all three made-up languages share
+    own = {"east": ["ska", "ven", "oj", "tur"], "west": ["llo", "aci", "ero", "qui"], "other": ["zza", "gli", "unk", "ebo"]}
+    rows = [(i, " ".join("".join(pick.choices(own[lang] + common, k=3)) for _ in range(60)), lang) for i in range(240) for lang in [list(own)[i % 3]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(table.where("lang <> 'other' and doc_id < 120"))
+    found = language.identify_languages(table, model).toPandas()
+    foreign = found["doc_id"] % 3 == 2
+    assert found["score"][foreign].min() > 0.05 and found["rejected"].tolist() == foreign.tolist()
+
+
 def test_without_labels_every_text_with_letters_stays(spark):
     table = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
     assert [row.doc_id for row in language.keep_known_languages(table, language.fit_language_model(table)).collect()] == [1]
