@@ -62,7 +62,8 @@ def tokenized(lines: DataFrame, ranks: list[int]) -> DataFrame:
     plain ascending order puts rare tokens first.
     """
     # What turns the bucket at the top of a hash into its rank when both are combined by exclusive or.
-    table = F.split(F.lit(",".join(str(bucket ^ rank) for bucket, rank in enumerate(ranks))), ",").cast("array<long>")
+    # Numbers are signed, so the top bit is flipped: the lower half of the ranks is negative.
+    table = F.split(F.lit(",".join(str(bucket ^ rank ^ BUCKETS // 2) for bucket, rank in enumerate(ranks))), ",").cast("array<long>")
     hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
     ranked = F.transform(hashes, lambda value: value.bitwiseXOR(F.shiftleft(F.get(table, F.shiftrightunsigned(value, 48).cast("int")), 48)))
     return lines.select("at", F.sort_array(F.array_distinct(ranked)).alias("tokens"))

@@ -93,6 +93,14 @@ def test_similar_lines_equal_brute_force(docs):
     assert lines.drop_repeated_lines(docs).count() == docs.count()
 
 
+def test_rare_words_come_first(spark):
+    table = spark.createDataFrame([(1, "often usual rare"), (2, "often usual"), (3, "often")], "doc_id long, text string")
+    low = lines.LOW_BITS
+    tokens = lines.tokenized(lines.split_lines(table).where("at.doc_id = 1"), lines.rarity_ranks(table)).first().tokens
+    hashes = table.select(*[F.xxhash64(F.lit(word)) for word in ("rare", "usual", "often")]).first()
+    assert [token & low for token in tokens] == [value & low for value in hashes]
+
+
 def test_packing_keeps_every_token(docs, vocabularies):
     from tokenizers import Tokenizer
 
