@@ -1,5 +1,6 @@
 """Route segmentation laws and planted-cluster recovery."""
 
+import inspect
 import os
 
 import numpy as np
@@ -63,3 +64,8 @@ def test_labels_for_few_clusters(spark, n):
     df = spark.createDataFrame([(i, float(i)) for i in range(n)], "route_cluster int, shipping_efficiency_score double")
     got = [r.route_cluster_label for r in segments.label_clusters(df).orderBy("route_cluster").collect()]
     assert got[0] == "Slow / Congested" and len(got) == n
+
+
+def test_both_k_searches_try_as_many_starts():
+    starts = [inspect.signature(search).parameters["restarts"].default for search in (segments.k_search, segments.quick_k_search)]
+    assert starts == [segments.RESTARTS] * 2 == [10, 10]
