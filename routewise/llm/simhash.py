@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.shared import connected_components, settled, slices, text_bytes
+from routewise.llm.shared import connected_components, settled, slices, stored, text_bytes
 
 SEED = 42
 LEAF = 64
@@ -174,6 +174,20 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
             .mapInPandas(run, "a long, b long").distinct())
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every document, and ``fp``, ``root`` and ``component_id`` of every distinct fingerprint.
+
+    ``root`` is one fingerprint of each group, the same for all its members.
+    """
+    prints = settled(fingerprint_documents(docs, shingle))
+    firsts = settled(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(fingerprint_links(firsts, radius)).withColumnRenamed("node", "fp")
+    rooted = firsts.join(roots, "fp")
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("lowest"))
+    linked = rooted.join(lowest, "root").select("fp", "root", "lowest")
+    return prints, firsts.join(linked, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), F.coalesce("lowest", "first_id").alias("component_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Columns ``doc_id``, ``fp`` and ``component_id``, one row per row of ``docs``.
 
@@ -183,23 +197,30 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     Repeated rows stay repeated; an empty table gives an empty result; a null
     ``doc_id`` never names a group that has another id.
     """
-    prints = settled(fingerprint_documents(docs, shingle))
-    firsts = settled(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(firsts, radius)).withColumnRenamed("node", "fp")
-    rooted = firsts.join(roots, "fp")
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("lowest"))
-    linked = rooted.join(lowest, "root").select("fp", "lowest")
-    groups = firsts.join(linked, "fp", "left").select("fp", F.coalesce("lowest", "first_id").alias("component_id"))
+    prints, groups = _grouped(docs, shingle, radius)
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
-    All columns are kept.  Of rows that repeat a ``doc_id`` one stays.
+    All columns are kept.  Of rows that repeat a ``doc_id`` one stays.  Rows
+    whose ``doc_id`` is null count as documents of their own; one stays of each
+    group that has no other id.
     """
-    groups = settled(near_duplicate_groups(docs, shingle, radius).where("doc_id <=> component_id")
-                     .groupBy("doc_id").agg(F.count("*").alias("copies")))
+    prints, members = _grouped(docs, shingle, radius)
+    if not prints.where("doc_id is null").isEmpty():
+        members = settled(members)
+        nameless = stored(docs.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id()))
+        chosen = (fingerprint_documents(nameless.select(F.col("_row").alias("doc_id"), "text"), shingle)
+                  .join(members.where("component_id is null and fp = root"), "fp").groupBy("fp").agg(F.min("doc_id").alias("_row")))
+        return _keep_named(docs, prints, members).unionByName(nameless.join(chosen, "_row", "left_semi").drop("_row"))
+    return _keep_named(docs, prints, members)
+
+
+def _keep_named(docs: DataFrame, prints: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` names their group, each id once."""
+    groups = settled(prints.join(members, "fp").where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies")))
     single = docs.join(groups.where("copies = 1").select("doc_id"), "doc_id", "left_semi")
     if groups.where("copies > 1").isEmpty():
         return single

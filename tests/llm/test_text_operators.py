@@ -49,6 +49,13 @@ def test_near_duplicate_groups_equal_all_pairs(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(label))
 
 
+def test_documents_without_id_stay(spark):
+    one, two, three = texts()[:3]
+    table = spark.createDataFrame([(None, one), (None, two), (None, two), (7, three), (None, three)], "doc_id long, text string")
+    kept = [(row.doc_id, row.text) for row in simhash.keep_one_of_each_group(table).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (7, three)], key=str)
+
+
 def test_dense_groups_leave_a_spanning_forest():
     near = np.array([1 << i for i in range(40)] + [0xFFFF << 40], np.uint64)
     a, b = simhash.spanning_links(near, 4)
