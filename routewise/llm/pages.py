@@ -53,6 +53,8 @@ IMPLIED_ENDS = {
 IMPLIED_ENDS["li"] = [(frozenset(["li"]), _LIST_STOPS), *IMPLIED_ENDS["li"]]
 for _term in ("dd", "dt"):
     IMPLIED_ENDS[_term] = [(frozenset("dd dt".split()), _LIST_STOPS), *IMPLIED_ENDS[_term]]
+#: Different pages a host needs before what they repeat counts as template even inside an article.
+ARTICLE_PAGES = 4
 #: Words in a class, id or role that mark what surrounds the text.
 ROLES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
                   "contentinfo disqus menu modal navbar navigation newsletter notice popup promo related reply replies respond "
@@ -183,25 +185,27 @@ def main_blocks(blocks: list[tuple[str, bool, bool]]) -> list[int]:
 
 
 def block_table(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``hashes`` of all text blocks instead of ``html``, and ``places`` and ``texts`` of the main ones."""
+    """``pages`` with ``hashes`` of all text blocks instead of ``html``, ``places`` and ``texts`` of the main ones, and whether these are an ``article``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            hashes, places, texts = [], [], []
+            hashes, places, texts, articles = [], [], [], []
             for html in batch["html"].to_pylist():
                 blocks = read_blocks(html)
                 hashes.append(np.array([xxh64_intdigest(text.encode("utf-8", "replace")) for text, _, _ in blocks], np.uint64).view(np.int64))
                 places.append(main_blocks(blocks))
                 texts.append([blocks[i][0] for i in places[-1]])
+                articles.append(any(blocks[i][1] for i in places[-1]))
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"].cast(pa.int64()), batch["url"], batch["address"], batch["host"], pa.array(hashes, pa.list_(pa.int64())),
-                 pa.array(places, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string()))],
-                ["page_id", "url", "address", "host", "hashes", "places", "texts"])
+                 pa.array(places, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string())), pa.array(articles, pa.bool_())],
+                ["page_id", "url", "address", "host", "hashes", "places", "texts", "article"])
 
-    return pages.mapInArrow(run, "page_id long, url string, address string, host string, hashes array<long>, places array<int>, texts array<string>")
+    return pages.mapInArrow(run, "page_id long, url string, address string, host string, hashes array<long>, places array<int>, texts array<string>,"
+                            " article boolean")
 
 
 def usual_blocks(blocks: DataFrame) -> DataFrame:
-    """``host`` and ``usual``: the blocks that more than two thirds of its different pages hold.
+    """``host``, its number of different ``pages``, and ``usual``: the blocks that more than two thirds of them hold.
 
     Copies of a page count once.  Hosts with a single page have no row.
     """
@@ -209,7 +213,7 @@ def usual_blocks(blocks: DataFrame) -> DataFrame:
     hosts = settled(different.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1"))
     counts = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("holders")).where("holders > 1")
     return (counts.join(broadcast_if_small(hosts), "host").where("holders * 3 > pages * 2")
-            .groupBy("host").agg(F.collect_list("hash").alias("usual")))
+            .groupBy("host").agg(F.first("pages").alias("pages"), F.collect_list("hash").alias("usual")))
 
 
 def own_text(page: dict, neighbours: list[dict]) -> str:
@@ -218,8 +222,11 @@ def own_text(page: dict, neighbours: list[dict]) -> str:
     The template is what the page has in common with a neighbour, in the same
     order, and with most of its host.  The second condition tells it from the
     text of a page that stands beside its own copy.  A page that has nothing
-    else is kept whole.
+    else is kept whole, and so is an article on a host with very few pages,
+    where a repeated passage says less than the markup.
     """
+    if page["article"] and (page["pages"] or 0) < ARTICLE_PAGES:
+        return "\n".join(page["texts"])
     usual = set(page["usual"] or ())
     own = [i for i, value in enumerate(page["hashes"]) if value in usual]
     template = set()
@@ -261,5 +268,5 @@ def extract_main_text(pages: DataFrame, range_rows: int = 2048) -> DataFrame:
         yield pa.RecordBatch.from_pylist(finish(None), kinds)
 
     return (dealt_in_order(blocks, "address", range_rows, "page_id", "url", "hashes", both_sides=True)
-            .select("page_id", "url", "host", "hashes", "places", "texts", "usual", "part", F.expr("ahead or behind").alias("beside"))
+            .select("page_id", "url", "host", "hashes", "places", "texts", "article", "pages", "usual", "part", F.expr("ahead or behind").alias("beside"))
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))

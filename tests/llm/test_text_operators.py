@@ -215,11 +215,13 @@ def test_template_is_told_from_copies(spark):
     plain = "<body><div>A site with a long name and a motto</div><p>{}</p><div>All rights kept, and a long footer besides</div></body>"
     article = "<article><p>{}</p><p>Read more on this site</p></article>"
     rows = [(i, f"http://a.example/{i}", plain.format(f"short {i // 2}") + f"<p>seen {i} times</p>") for i in range(8)]
-    rows += [(10 + i, f"http://b.example/{i}", article.format(f"text {i}")) for i in range(3)]
+    rows += [(10 + i, f"http://b.example/{i}", article.format(f"text {i}")) for i in range(4)]
     rows += [(20 + i, f"http://c.example/{i}", article.format("copied")) for i in range(3)]
+    rows += [(30 + i, f"http://d.example/{i}", f"<article><p>quoted by both<p>text {i}</article>") for i in range(2)]
     found = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {**{i: f"short {i // 2}\nseen {i} times" for i in range(8)}, **{10 + i: f"text {i}" for i in range(3)},
-                     **{20 + i: "copied\nRead more on this site" for i in range(3)}}
+    assert found == {**{i: f"short {i // 2}\nseen {i} times" for i in range(8)}, **{10 + i: f"text {i}" for i in range(4)},
+                     **{20 + i: "copied\nRead more on this site" for i in range(3)},
+                     **{30 + i: f"quoted by both\ntext {i}" for i in range(2)}}
 
 
 def test_page_text_does_not_depend_on_ranges(spark):
