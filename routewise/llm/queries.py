@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm import decontaminate, language, likelihood, lines, multiset, packing, pages, simhash, subword, suffixes
+from routewise.llm import codebooks, decontaminate, language, likelihood, lines, multiset, packing, pages, setjoin, simhash, subword, suffixes
 from routewise.llm.shared import read_documents
 
 
@@ -72,3 +72,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return (simhash.near_duplicate_groups(read_documents(spark, base_dir))
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding."""
+    return codebooks.compress_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of every document whose word pairs largely agree."""
+    return setjoin.similar_set_groups(read_documents(spark, base_dir))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from bisect import bisect_right
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from pyspark.sql.functions import pandas_udf
 from routewise.plans.workspace import scratch_root
 
 
+SCALE = 256  # steps per unit of a vector's component
+LARGEST = 1 << 22  # integer components are held within this size, so that products and distances are exact
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
@@ -63,6 +68,39 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20)
             yield batch.slice(start, rows)
 
 
+def finite_vectors(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` without those whose vector is null or holds null, infinite or undefined components."""
+    odd = F.exists(column, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return rows.where(F.col(column).isNotNull() & ~odd)
+
+
+def integer_vectors(vectors: pa.Array, length: int) -> np.ndarray:
+    """Rows of integer components as doubles; shorter vectors end in zeros."""
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    out = np.zeros((len(sizes), length))
+    out[np.arange(length) < sizes[:, None]] = np.clip(np.floor(SCALE * flat), -LARGEST, LARGEST)
+    return out
+
+
+def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Cut a stream of rows sorted by ``key`` anew, so that rows of equal keys come together."""
+    waiting: list[pd.DataFrame] = []
+    for frame in frames:
+        if len(frame):
+            values = frame[key].to_numpy()
+            if waiting and waiting[-1][key].iloc[-1] != values[0]:
+                yield pd.concat(waiting, ignore_index=True)
+                waiting = []
+            cut = int((values != values[-1]).sum())
+            if cut:
+                yield pd.concat([*waiting, frame.iloc[:cut]], ignore_index=True)
+                waiting = []
+            waiting.append(frame.iloc[cut:])
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
