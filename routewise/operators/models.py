@@ -1,4 +1,4 @@
-"""Lead-time regression with MLlib.
+"""Lead-time regression: least squares by MLlib, tree ensembles by :mod:`trees`.
 
 Design matrix: the eleven numerics standardized, then one indicator per level
 of division, region, ship mode and assigned factory (levels sorted, none
@@ -14,45 +14,32 @@ changes neither least-squares fitted values nor tree splits.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.operators.sampling import FOLDS, split_columns
+from routewise.operators.trees import Growth, TreeEnsemble, fit_ensembles
 from routewise.schema import LEAD_TIME, REGRESSION_CATEGORICALS, REGRESSION_NUMERICS
 
 CANDIDATE_ORDER = ["linear", "random_forest", "gradient_boosting"]
 DEEP_BOOSTING = "deep_gradient_boosting"
 # Forest leaves hold at least so many lines: smaller ones only fit the noise
-# of the label and double the training time.
+# of the label.
 MIN_LEAF_ROWS = 20
-# Training lines per partition.  MLlib's trees depend on how rows are dealt,
-# so the layout follows from the data alone, not from the number of cores.
-PARTITION_ROWS = 250_000
-
-
-def candidate_regressor(name: str, label: str = LEAD_TIME, seed: int = 42):
-    """The regressor of a named candidate, with its published parameters."""
-    common = dict(featuresCol="features", labelCol=label, predictionCol="prediction")
-    if name == "linear":
-        return LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True, **common)
-    # Larger node-statistics batches cut the passes over the data that deep
-    # trees need; they do not change the fitted trees.
-    trees = dict(maxMemoryInMB=1024, cacheNodeIds=False)
-    if name == "random_forest":
-        return RandomForestRegressor(numTrees=200, maxDepth=12, featureSubsetStrategy="all",
-                                     minInstancesPerNode=MIN_LEAF_ROWS, seed=seed, **trees, **common)
-    if name == "gradient_boosting":
-        return GBTRegressor(maxIter=200, maxDepth=3, stepSize=0.08, seed=seed,
-                            lossType="squared", **trees, **common)
-    if name == DEEP_BOOSTING:
-        return GBTRegressor(maxIter=200, maxDepth=5, stepSize=0.08, seed=seed,
-                            lossType="squared", **trees, **common)
-    raise ValueError(f"unknown candidate {name!r}")
+
+
+# The published parameters of the tree ensembles.
+GROWTHS = {
+    "random_forest": Growth(trees=200, depth=12, least=MIN_LEAF_ROWS),
+    "gradient_boosting": Growth(trees=200, depth=3, rate=0.08),
+    DEEP_BOOSTING: Growth(trees=200, depth=5, rate=0.08),
+}
 
 
 def preprocessing_stages():
@@ -69,8 +56,11 @@ def preprocessing_stages():
     ]
 
 
-def regression_pipeline(name: str, label: str = LEAD_TIME) -> Pipeline:
-    return Pipeline(stages=preprocessing_stages() + [candidate_regressor(name, label)])
+def linear_pipeline(label: str = LEAD_TIME) -> Pipeline:
+    """Preprocessing and ordinary least squares with intercept."""
+    fit = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                           featuresCol="features", labelCol=label, predictionCol="prediction")
+    return Pipeline(stages=preprocessing_stages() + [fit])
 
 
 def design_rows(features: DataFrame, label: str = LEAD_TIME) -> DataFrame:
@@ -111,7 +101,7 @@ def _metrics(scored: DataFrame, label: str) -> dict:
 @dataclass
 class FittedCandidate:
     name: str
-    model: PipelineModel
+    model: PipelineModel | TreeEnsemble
     rmse: float
     mae: float
     r2: float
@@ -129,31 +119,28 @@ class FittedCandidate:
         return (sum((x - m) ** 2 for x in self.cv_r2) / len(self.cv_r2)) ** 0.5
 
 
-def training_layout(train: DataFrame) -> DataFrame:
-    """The training lines dealt by ``row_id`` and sorted, alike on every machine.
+def fit_candidates(rows: DataFrame, names: list[str], folds: list[int | None], label: str = LEAD_TIME) -> dict:
+    """Models by (name, fold), each fitted on the training lines outside that fold (``None``: on all).
 
-    Small sets stay in one partition: independent fits run side by side, which
-    uses the cores better than spreading each small fit over all of them.
+    Preprocessing is refitted with every model.  All tree ensembles grow in one job.
     """
-    parts = 1 + train.count() // PARTITION_ROWS
-    return train.repartition(parts, "row_id").sortWithinPartitions("row_id")
-
-
-def fit_candidate(train: DataFrame, name: str, label: str = LEAD_TIME) -> PipelineModel:
-    """Preprocessing and regressor fitted on ``train``."""
-    rows = training_layout(train).persist()
-    try:
-        return regression_pipeline(name, label).fit(rows)
-    finally:
-        rows.unpersist()
+    train = rows.where(~F.col("is_test"))
+    growths = {name: GROWTHS[name] for name in names if name != "linear"}
+    fitted = fit_ensembles(train, growths, label, REGRESSION_NUMERICS, REGRESSION_CATEGORICALS, folds) if growths else {}
+    if "linear" in names:
+        fitted |= {("linear", fold): linear_pipeline(label).fit(train if fold is None else train.where(F.col("fold") != fold)) for fold in folds}
+    return fitted
 
 
-def fold_r2(rows: DataFrame, name: str, fold: int, label: str = LEAD_TIME) -> float:
-    """R² on training fold ``fold`` of a pipeline refitted on the other folds."""
-    train = rows.where(~F.col("is_test") & (F.col("fold") != fold))
-    held = rows.where(~F.col("is_test") & (F.col("fold") == fold))
-    model = fit_candidate(train, name, label)
-    return _metrics(model.transform(held), label)["r2"]
+def fold_r2(rows: DataFrame, fitted: dict, label: str = LEAD_TIME) -> dict[str, list[float]]:
+    """R² of each candidate on every fold, predicted by the model fitted without it."""
+    parts = []
+    for (name, fold), model in fitted.items():
+        held = rows.where(~F.col("is_test") & (F.col("fold") == fold))
+        scored = regression_metrics(model.transform(held), label, "prediction")
+        parts.append(scored.select(F.lit(name).alias("name"), F.lit(fold).alias("fold"), "r2"))
+    found = {(row["name"], row["fold"]): row["r2"] for row in reduce(DataFrame.unionByName, parts).collect()}
+    return {name: [found[name, fold] for fold in range(FOLDS)] for name in dict.fromkeys(name for name, _ in fitted)}
 
 
 def cross_validation_rows(spark, fitted: list[FittedCandidate]) -> DataFrame:
@@ -207,13 +194,16 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 
 def importances(fitted: FittedCandidate) -> list[tuple[str, float]]:
-    reg = fitted.model.stages[-1]
-    names = feature_names(fitted.model)
-    if hasattr(reg, "featureImportances"):
-        values = reg.featureImportances.toArray().tolist()
-    else:
-        values = [abs(v) for v in reg.coefficients.toArray().tolist()]
-    return list(zip(names, values))
+    """Split gains of the trees, or the size of the linear coefficients per population standard deviation."""
+    if isinstance(fitted.model, TreeEnsemble):
+        return fitted.model.importances()
+    scaler = next(s for s in fitted.model.stages if s.__class__.__name__ == "StandardScalerModel")
+    rows = fitted.model.stages[-1].summary.numInstances if fitted.model.stages[-1].hasSummary else None
+    values = [abs(v) for v in fitted.model.stages[-1].coefficients.toArray().tolist()]
+    if rows:  # the scaler divides by the sample standard deviation
+        numerics = len(scaler.std)
+        values = [v * ((rows - 1) / rows) ** 0.5 if i < numerics else v for i, v in enumerate(values)]
+    return list(zip(feature_names(fitted.model), values))
 
 
 def feature_importance_rows(spark, fitted: list[FittedCandidate], top: int = 12) -> DataFrame:
@@ -251,19 +241,22 @@ def standardize_features(features: DataFrame) -> DataFrame:
     return joined.select("row_id", F.explode(F.array(*zs)).alias("x")).select("row_id", "x.feature", "x.z")
 
 
-def save_model(model: PipelineModel, name: str, path: str) -> None:
+def save_model(model: PipelineModel | TreeEnsemble, name: str, path: str) -> None:
     """Save the model and its name side by side under ``path``."""
-    model.write().overwrite().save(f"{path}/model")
     spark = SparkSession.getActiveSession()
+    if isinstance(model, TreeEnsemble):
+        model.save(spark, f"{path}/model")
+    else:
+        model.write().overwrite().save(f"{path}/model")
     spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("overwrite").json(f"{path}/name")
 
 
-def load_model(spark, path: str) -> tuple[str, PipelineModel] | None:
+def load_model(spark, path: str) -> tuple[str, PipelineModel | TreeEnsemble] | None:
     """The saved (name, model), or None when nothing was saved at ``path``."""
     try:
         name = spark.read.json(f"{path}/name").first()["name"]
-        return name, PipelineModel.load(f"{path}/model")
-    except Exception as exc:  # an absent model is a normal state, not an error
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    except AnalysisException as missing:  # an absent model is a normal state, not an error
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return name, (TreeEnsemble.load(spark, f"{path}/model") if name in GROWTHS else PipelineModel.load(f"{path}/model"))

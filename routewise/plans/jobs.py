@@ -315,10 +315,7 @@ def _design(ws: Workspace) -> DataFrame:
 
 
 def _fitted(ws: Workspace, name: str):
-    def fit():
-        rows = _design(ws)
-        return models.fit_candidate(rows.where(~F.col("is_test")), name)
-    return ws.value(f"model:{name}", fit)
+    return ws.value(f"model:{name}", lambda: models.fit_candidates(_design(ws), [name], [None])[name, None])
 
 
 def _test_predictions(ws: Workspace, name: str) -> DataFrame:
@@ -347,9 +344,6 @@ def _fits(ws: Workspace) -> list:
     """The candidates fitted on the training lines with their test metrics
     (no cross-validation): enough to select the winner."""
     def build():
-        from concurrent.futures import ThreadPoolExecutor
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            list(pool.map(lambda n: _fitted(ws, n), models.CANDIDATE_ORDER))
         out = []
         for n in models.CANDIDATE_ORDER:
             m = models.regression_metrics(_test_predictions(ws, n)).first()
@@ -359,21 +353,11 @@ def _fits(ws: Workspace) -> list:
 
 
 def _comparison(ws: Workspace) -> list:
-    """The fitted candidates with five-fold cross-validated R² added; the
-    fold fits run concurrently with the main fits."""
+    """The fitted candidates with five-fold cross-validated R² added."""
     def build():
-        from concurrent.futures import ThreadPoolExecutor
-        rows = _design(ws)
-        # Small fits keep one core busy each; the longest go first.
-        with ThreadPoolExecutor(max_workers=max(4, ws.spark.sparkContext.defaultParallelism)) as pool:
-            fits = pool.submit(_fits, ws)
-            cv = {(n, f): pool.submit(models.fold_r2, rows, n, f)
-                  for n in ("random_forest", "gradient_boosting", "linear") for f in range(sampling.FOLDS)}
-            out = []
-            for c in fits.result():
-                out.append(models.FittedCandidate(c.name, c.model, c.rmse, c.mae, c.r2,
-                                                  [cv[(c.name, f)].result() for f in range(sampling.FOLDS)]))
-        return out
+        folds = models.fit_candidates(_design(ws), models.CANDIDATE_ORDER, list(range(sampling.FOLDS)))
+        r2 = models.fold_r2(_design(ws), folds)
+        return [models.FittedCandidate(c.name, c.model, c.rmse, c.mae, c.r2, r2[c.name]) for c in _fits(ws)]
     return ws.value("comparison", build)
 
 
