@@ -9,14 +9,17 @@ several jobs builds each of those once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.operators import (approximate, audit, candidates, features, models, reallocation,
                                  reports, sampling, segments)
-from routewise.plans.workspace import Workspace, materialize
+from routewise.plans.workspace import Workspace
 from routewise.schema import LEAD_TIME
 from routewise.sources import stores
+from routewise.sources.published import OutputFolder, ml_reports
 from routewise.sources.tables import FACTORY_COLUMNS, read_order_lines, store_raw_order_lines, table_path
 
 
@@ -514,27 +517,68 @@ def cluster_silhouette(spark, base_dir):
     return segments.silhouettes(pts, ["route_cluster"]).select("points", "clusters", "silhouette")
 
 
-# Whole pipeline -----------------------------------------------------------------
+# Output folders and the whole pipeline --------------------------------------------
+
+def _later_session(spark: SparkSession) -> SparkSession:
+    """A session that shares nothing with ``spark`` but the application and its time zone."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session
+
+
+def _clustered_features(ws: Workspace, routes: DataFrame) -> DataFrame:
+    return ws.features().join(routes, "row_id", "left")
+
+
+def store_clustered_features(spark, base_dir, output: str | None = None):
+    """Publish the feature table with its route clusters in ``output`` and read it as a later session does."""
+    ws = _ws(spark, base_dir)
+    output = output or ws.path("published")
+    OutputFolder(spark, output).publish_table("features", _clustered_features(ws, cluster_routes(spark, base_dir)))
+    return OutputFolder(_later_session(spark), output).table("features")
+
+
+def load_ml_reports(spark, base_dir, output: str | None = None):
+    """Publish the cluster report and the model comparison in ``output`` and read both as a later session does."""
+    ws = _ws(spark, base_dir)
+    output = output or ws.path("published")
+    folder = OutputFolder(spark, output)
+    folder.publish_table("clusters", cluster_k_search(spark, base_dir))
+    folder.publish_table("models", train_and_select_model(spark, base_dir))
+    return ml_reports(_later_session(spark), output)
+
 
-def batch_refresh(spark, base_dir, output: str | None = None):
+def batch_refresh(spark, base_dir, output: str | None = None, run: str | None = None):
     """Load, audit, clean, build features, segment, train and select, persist.
 
-    Writes ``features`` (with the route cluster of every line), ``reports``
-    (audit, clusters and models in one document) and ``model`` under
-    ``output``, where later applications find them; without it they go to the
-    workspace's scratch folder.  Returns one row per artifact with its
-    location and row count.
+    Publishes the tables ``audit``, ``clusters``, ``features`` (with the route cluster
+    of every line) and ``models``, and the selected ``model``, in the output folder, by
+    default in the workspace.  A refresh that was stopped continues when it is started
+    again with the same ``run``: steps it finished are not done again.  Returns one row
+    per artifact with its location and row count.
     """
     ws = _ws(spark, base_dir)
-    output = output or ws.path("refresh")
-    routes = segment_routes(spark, base_dir)
-    features = materialize(ws.features().join(routes, "row_id", "left"), f"{output}/features")
-    comparison = train_and_select_model(spark, base_dir)
-    audit_rows = data_quality_audit(spark, base_dir)
-    stores.write_reports(f"{output}/reports", audit=audit_rows, clusters=ws._values.get("k_search"), models=comparison)
-    best = _best(ws)
-    models.save_model(best.model, best.name, f"{output}/model")
-    steps = [("features", f"{output}/features", features.count()),
-             ("reports", f"{output}/reports", audit_rows.count() + comparison.count()),
-             ("model", f"{output}/model", 1)]
-    return spark.createDataFrame(steps, "artifact string, location string, rows long")
+    folder = OutputFolder(spark, output or ws.path("refresh"))
+    run = run or uuid.uuid4().hex
+
+    def segments_report() -> DataFrame:
+        segment_routes(spark, base_dir)
+        return ws.value("quick_k_search", lambda: None)[0]
+
+    def save_best(place: str) -> int:
+        best = _best(ws)
+        models.save_model(best.model, best.name, place)
+        return 1
+
+    steps = {
+        "audit": lambda: folder.publish_table("audit", data_quality_audit(spark, base_dir), run),
+        "clusters": lambda: folder.publish_table("clusters", segments_report(), run),
+        "features": lambda: folder.publish_table("features", _clustered_features(ws, segment_routes(spark, base_dir)), run),
+        "models": lambda: folder.publish_table("models", train_and_select_model(spark, base_dir), run),
+        "model": lambda: folder.publish("model", save_best, run),
+    }
+    for name, step in steps.items():
+        if not folder.latest(name, run):
+            step()
+    done = folder.register().where(F.col("run") == run)
+    return done.select(F.col("name").alias("artifact"), F.col("place").alias("location"), "rows")
