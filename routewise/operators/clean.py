@@ -42,9 +42,11 @@ def prepare_versions(raw: DataFrame) -> DataFrame:
     return parse_dates(trim_strings(raw.select(*CLEAN_NAMES))).where(F.col("row_id").isNotNull())
 
 
-def reduce_versions(versions: DataFrame) -> DataFrame:
+def reduce_versions(versions: DataFrame, *within: str) -> DataFrame:
     """One row per ``row_id``: its latest version and whether it is conflicted.
 
+    With further columns ``within``: one row for each of their values, too.
+
     ``versions`` holds the clean columns and optionally a boolean
     ``conflicted`` column (a previously reduced state); records without it
     count as unconflicted.  Reducing a union of states and new records gives
@@ -53,17 +55,17 @@ def reduce_versions(versions: DataFrame) -> DataFrame:
     """
     if CONFLICTED not in versions.columns:
         versions = versions.withColumn(CONFLICTED, F.lit(False))
-    w = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc_nulls_last())
+    w = Window.partitionBy("row_id", *within).orderBy(F.col("ingested_at").desc_nulls_last())
     record = F.struct(*[F.col(c) for c in CLEAN_NAMES])
     ranked = versions.select(
-        *CLEAN_NAMES, CONFLICTED,
+        *CLEAN_NAMES, *within, CONFLICTED,
         F.row_number().over(w).alias("_rn"),
         F.max(record).over(w).alias("_hi"),
         F.min(record).over(w).alias("_lo"),
         F.max(CONFLICTED).over(w).alias("_any_conflict"),
     )
     return (ranked.where(F.col("_rn") == 1)
-            .select(*CLEAN_NAMES,
+            .select(*CLEAN_NAMES, *within,
                     (F.col("_any_conflict") | ~F.col("_hi").eqNullSafe(F.col("_lo")))
                     .alias(CONFLICTED)))
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators import (approximate, audit, candidates, features, models, reallocation,
+from routewise.operators import (approximate, audit, candidates, features, history, models, reallocation,
                                  reports, sampling, segments)
 from routewise.plans.workspace import Workspace
 from routewise.schema import LEAD_TIME
@@ -44,6 +44,33 @@ def clean_order_lines(spark, base_dir):
     return _ws(spark, base_dir).clean_lines()
 
 
+class RecordsDoNotReconcile(RuntimeError):
+    """Delivered records are neither clean lines nor quarantined."""
+
+
+def quarantine_order_lines(spark, base_dir):
+    """Store every delivered record that cleaning leaves out, with the reason, and check the counts."""
+    ws = _ws(spark, base_dir)
+
+    def build() -> DataFrame:
+        # Counted while the records are written, without another pass.
+        counts = Observation()
+        labelled = history.label_records(ws.raw_lines()).observe(
+            counts, F.count("*").alias("delivered"), F.count_if(F.col("reason").isNull()).alias("clean"))
+        path = ws.path("quarantine")
+        labelled.where(F.col("reason").isNotNull()).write.parquet(path)
+        kept, left = ws.clean_lines().count(), spark.read.parquet(path).count()
+        if counts.get["clean"] != kept or counts.get["delivered"] != kept + left:
+            raise RecordsDoNotReconcile(f"{counts.get['delivered']} records delivered, {kept} clean, {left} quarantined")
+        return spark.read.parquet(path)
+
+    return ws.value("quarantine", build)
+
+
+def monthly_restatements(spark, base_dir):
+    return history.monthly_restatements(_ws(spark, base_dir).raw_lines())
+
+
 def data_quality_audit(spark, base_dir):
     ws = _ws(spark, base_dir)
     return ws.table("audit", lambda: audit.data_quality_audit(ws.input("order_lines")))
@@ -311,6 +338,10 @@ profile_correlations = _raw_job(audit.profile_correlations)
 profile_geo_cardinality = _raw_job(audit.profile_geo_cardinality)
 
 
+def check_lead_time_proxy(spark, base_dir):
+    return history.check_lead_time_proxy(_ws(spark, base_dir).features())
+
+
 # Models -----------------------------------------------------------------------
 
 def _design(ws: Workspace) -> DataFrame:

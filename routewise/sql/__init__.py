@@ -40,7 +40,7 @@ def load(name: str) -> str:
 
 
 # Shared building blocks rather than queries of their own.
-HELPERS = {"feature_stages", "scored_candidates", "raw_dates"}
+HELPERS = {"feature_stages", "scored_candidates", "raw_dates", "typed_records"}
 
 
 def query_names() -> list[str]:

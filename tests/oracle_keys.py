@@ -35,4 +35,6 @@ KEYS = {
     "encode_categories": ["col", "level"], "standardize_features": ["row_id", "feature"],
     "upsert_order_lines": LINE, "streaming_line_ingest": LINE,
     "streaming_monthly_sales": ["order_month"], "streaming_what_if_reviews": ["request_id"],
+    "quarantine_order_lines": None, "monthly_restatements": ["order_month", "as_of_month"],
+    "check_lead_time_proxy": ["ship_mode"],
 }
