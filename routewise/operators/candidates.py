@@ -30,7 +30,7 @@ COST_PER_KM = 0.0008
 WEIGHTS = (0.3, 0.3, 0.2, 0.2)  # efficiency, profit, inverse risk, efficiency again
 
 LINE_COLUMNS = ["row_id", "order_id", "product_name", "region", "ship_mode", "customer_lat",
-                "customer_lon", "gross_profit", "sales", "assigned_factory_id"]
+                "customer_lon", "gross_profit", "sales", "assigned_factory_id", "units", "order_date"]
 
 CANDIDATE_FIELDS = ["factory_ord", "factory_id", "factory_name", "predicted_lead_time_days",
                     "shipping_distance_km", "adjusted_profit", "adjusted_margin",
@@ -49,7 +49,8 @@ def formula_lead_time(ship_mode: Column, km: Column) -> Column:
     return r2(base_days(ship_mode) + F.least(km / F.lit(KM_PER_DAY), F.lit(MAX_DISTANCE_DAYS)))
 
 
-def _spread(v: Column, lo: Column, hi: Column) -> Column:
+def min_max_score(v: Column, lo: Column, hi: Column) -> Column:
+    """``v`` on a scale of 0 to 100 between ``lo`` and ``hi``; 50 without a range or a value."""
     return (F.when(v.isNull() | lo.isNull() | (hi == lo), F.lit(50.0))
             .otherwise((v - lo) / (hi - lo) * F.lit(100.0)))
 
@@ -90,10 +91,10 @@ def rank_candidate_array(df: DataFrame, raw: str, out: str = "candidates") -> Da
             c["shipping_distance_km"].alias("shipping_distance_km"),
             c["adjusted_profit"].alias("adjusted_profit"), c["adjusted_margin"].alias("adjusted_margin"),
             c["is_current_factory"].alias("is_current_factory"),
-            (F.lit(100.0) - _spread(c["predicted_lead_time_days"], F.col("_p_lo"), F.col("_p_hi")))
+            (F.lit(100.0) - min_max_score(c["predicted_lead_time_days"], F.col("_p_lo"), F.col("_p_hi")))
             .alias("efficiency_score"),
-            _spread(risk_input(c), F.col("_k_lo"), F.col("_k_hi")).alias("risk_score"),
-            _spread(c["adjusted_profit"], F.col("_a_lo"), F.col("_a_hi")).alias("profit_score"))
+            min_max_score(risk_input(c), F.col("_k_lo"), F.col("_k_hi")).alias("risk_score"),
+            min_max_score(c["adjusted_profit"], F.col("_a_lo"), F.col("_a_hi")).alias("profit_score"))
 
     def scored(c):
         eff = c["efficiency_score"]
@@ -173,9 +174,9 @@ def score_unrolled(lines: DataFrame, factories: list, keep: list[str]) -> DataFr
     for prefix in ("_p", "_k", "_a"):
         ranges[f"{prefix}lo"], ranges[f"{prefix}hi"] = lo_hi(prefix)
     df = add(df, ranges)
-    df = add(df, {**{f"_e{i}": F.lit(100.0) - _spread(col(f"_p{i}"), col("_plo"), col("_phi")) for i in idx},
-                  **{f"_r{i}": _spread(col(f"_k{i}"), col("_klo"), col("_khi")) for i in idx},
-                  **{f"_g{i}": _spread(col(f"_a{i}"), col("_alo"), col("_ahi")) for i in idx}})
+    df = add(df, {**{f"_e{i}": F.lit(100.0) - min_max_score(col(f"_p{i}"), col("_plo"), col("_phi")) for i in idx},
+                  **{f"_r{i}": min_max_score(col(f"_k{i}"), col("_klo"), col("_khi")) for i in idx},
+                  **{f"_g{i}": min_max_score(col(f"_a{i}"), col("_alo"), col("_ahi")) for i in idx}})
     w_eff, w_profit, w_risk, w_eff2 = (F.lit(w) for w in WEIGHTS)
     df = add(df, {f"_s{i}": r2(w_eff * col(f"_e{i}") + w_profit * col(f"_g{i}")
                                + w_risk * (F.lit(100.0) - col(f"_r{i}")) + w_eff2 * col(f"_e{i}"))

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators import (approximate, audit, candidates, features, history, models, reallocation,
+from routewise.operators import (approximate, audit, candidates, features, history, models, network, reallocation,
                                  reports, sampling, segments)
 from routewise.plans.workspace import Workspace
 from routewise.schema import LEAD_TIME
@@ -338,6 +338,20 @@ profile_correlations = _raw_job(audit.profile_correlations)
 profile_geo_cardinality = _raw_job(audit.profile_geo_cardinality)
 
 
+def factory_outage_impact(spark, base_dir):
+    return network.factory_outage_impact(_ws(spark, base_dir).scored_lines())
+
+
+def plan_new_factory(spark, base_dir):
+    ws = _ws(spark, base_dir)
+    return network.plan_new_factory(ws.scored_lines(), ws.dims())
+
+
+def capacity_reallocation(spark, base_dir):
+    ws = _ws(spark, base_dir)
+    return network.capacity_reallocation(ws.scored_lines(), ws.dims())
+
+
 def check_lead_time_proxy(spark, base_dir):
     return history.check_lead_time_proxy(_ws(spark, base_dir).features())
 

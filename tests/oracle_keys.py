@@ -37,4 +37,5 @@ KEYS = {
     "streaming_monthly_sales": ["order_month"], "streaming_what_if_reviews": ["request_id"],
     "quarantine_order_lines": None, "monthly_restatements": ["order_month", "as_of_month"],
     "check_lead_time_proxy": ["ship_mode"],
+    "factory_outage_impact": ["closed_factory_id", "takeover_factory_id"], "plan_new_factory": ["state_province"],
 }
