@@ -4,6 +4,7 @@ Scores, units and capacities here are made up for the tests.
 """
 
 import datetime as dt
+import os
 from itertools import product
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routewise.operators import network
+from routewise.plans import jobs
 from routewise.sources.tables import Dimensions
 
 
@@ -52,14 +54,15 @@ def test_long_days_stay_within_the_allowed_error(spread, seed):
 
 
 def scored_lines(spark, days):
-    """Lines with candidates A and B, best first."""
+    """Lines with candidates A and B."""
     rows = []
     for day, lines in days.items():
         for units, a, b in lines:
-            both = sorted([("A", a), ("B", b)], key=lambda x: -x[1])
-            rows.append((len(rows), day, units, "A", [(name, score) for name, score in both]))
+            both = [("A", a), ("B", b)]
+            rows.append((len(rows), day, units, "A", both, max(both, key=lambda x: x[1])))
     return spark.createDataFrame(rows, "row_id long, order_date date, units long, assigned_factory_id string, "
-                                       "candidates array<struct<factory_id:string,recommendation_score:double>>")
+                                       "candidates array<struct<factory_id:string,recommendation_score:double>>, "
+                                       "best struct<factory_id:string,recommendation_score:double>")
 
 
 def dims(spark, a=10, b=5):
@@ -96,6 +99,18 @@ def test_lines_out_of_reach_change_nothing(spark):
     assert total(scores, chosen) == pytest.approx(total(scores, whole), abs=200)
 
 
+def test_uncrowded_network_uses_the_best_factories(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    plan, ranked = jobs.capacity_reallocation(spark, base), jobs.rank_candidates(spark, base)
+    capacity = jobs.load_dimensions(spark, base).select(F.col("factory_id").alias("planned_factory_id"), "capacity_per_day")
+    used = plan.groupBy("order_date", "planned_factory_id").agg(F.sum("units").alias("units")).join(capacity, "planned_factory_id")
+    assert used.where("units > capacity_per_day").isEmpty()
+    best = ranked.where("rank = 1").select("row_id", F.col("recommendation_score").alias("best"))
+    demand = plan.join(ranked.where("rank = 1"), "row_id").groupBy("order_date", F.col("factory_id").alias("planned_factory_id")).agg(F.sum("units").alias("units"))
+    crowded = demand.join(capacity, "planned_factory_id").where("units > capacity_per_day").select("order_date").distinct()
+    assert plan.join(crowded, "order_date", "left_anti").join(best, "row_id").where("planned_score is null or planned_score <> best").isEmpty()
+
+
 def test_one_factory_has_no_takeover(spark):
     lines = spark.createDataFrame([(1, 3)], "row_id long, units long").select(
         "units", F.struct(F.lit("A").alias("factory_id"), F.lit(1.0).alias("predicted_lead_time_days"), F.lit(1.0).alias("adjusted_profit"),
