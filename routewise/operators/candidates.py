@@ -16,6 +16,9 @@ risk ``G(0.5 * prediction + 0.5 * km)``, profit ``G(adjusted_profit)`` and
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -248,13 +251,7 @@ def explode_candidates(features: DataFrame, dims: Dimensions) -> DataFrame:
     """Line x factory rows with the candidate factory and its distance
     substituted into the model inputs; ``_assigned`` keeps the actual factory."""
     cols = list(dict.fromkeys(LINE_COLUMNS + REGRESSION_NUMERICS + REGRESSION_CATEGORICALS))
-    # A model cannot score a line with a missing numeric input; such lines,
-    # like lines without coordinates, get no candidates.
-    complete = F.lit(True)
-    for c in REGRESSION_NUMERICS:
-        if c != "shipping_distance_km":
-            complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    lines = scorable(features).where(complete).select(*cols).repartition("row_id")
+    lines = scorable(features).select(*cols).repartition("row_id")
     facs = dims.factories.select(F.col("factory_ord").alias("_ord"), F.col("factory_id").alias("_fid"),
                                  F.col("factory_name").alias("_fname"), F.col("lat").alias("_flat"),
                                  F.col("lon").alias("_flon"))
@@ -269,13 +266,15 @@ def explode_candidates(features: DataFrame, dims: Dimensions) -> DataFrame:
 
 def _score_lines_with_model(features: DataFrame, dims: Dimensions, model: Transformer) -> DataFrame:
     exploded = explode_candidates(features, dims)
-    predicted = model.transform(exploded)
+    # Without one of its inputs a line has no prediction, but keeps its candidates.
+    complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in REGRESSION_NUMERICS])
+    predicted = model.transform(exploded.withColumn("_complete", complete).fillna(0, REGRESSION_NUMERICS))
     km = F.col("shipping_distance_km")
     adjusted, margin = _money(None, km)
     cand = F.struct(
         F.col("_ord").alias("factory_ord"), F.col("_fid").alias("factory_id"),
         F.col("_fname").alias("factory_name"),
-        r2(F.col("prediction")).alias("predicted_lead_time_days"),
+        r2(F.when(F.col("_complete"), F.col("prediction"))).alias("predicted_lead_time_days"),
         km.alias("shipping_distance_km"), adjusted.alias("adjusted_profit"),
         margin.alias("adjusted_margin"), (F.col("_fid") == F.col("_assigned")).alias("is_current_factory"))
     # The exchange on row_id happened before the explode, so this aggregate

@@ -196,135 +196,63 @@ FILTER_LISTS = {
 }
 
 
-def _filter_array(filters: DataFrame) -> DataFrame:
-    """One row holding every saved filter as an array of structs.  The filter
-    table is a small configuration table; its row count is checked."""
-    n = filters.count()
-    if n > 100_000:
-        raise ValueError(f"report_filters has {n} rows; expected a small configuration table")
-    f = F.struct("filter_id", *FILTER_LISTS)
-    return F.broadcast(filters.agg(F.collect_list(f).alias("_filters")))
-
-
-def _passes(f: Column) -> Column:
-    ok = F.lit(True)
-    for lst, col in FILTER_LISTS.items():
-        values = f[lst]
-        active = values.isNotNull() & (F.size(values) > 0)
-        ok = ok & (~active | F.coalesce(F.array_contains(values, F.col(col)), F.lit(False)))
-    return ok
-
-
-def filter_memberships(features: DataFrame, filters: DataFrame, keep: list[str]) -> DataFrame:
-    """(filter_id, line columns) for every filter a line passes.
-
-    Each line meets the filter list as an array column; only passing pairs
-    are emitted, so no line is paired with a filter it fails.
+def filters_by_group(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """For each combination of the filtered columns in ``lines`` the filters that keep it.
+
+    Returns ``group`` (a struct of the five values) and ``filter_ids``.  Filters are
+    found by their values: a combination passes a filter if it meets as many of
+    its lists as the filter has.  A filter without lists keeps everything.
     """
-    with_f = features.select(*keep).crossJoin(_filter_array(filters))
-    matched = F.transform(F.filter("_filters", _passes), lambda f: f["filter_id"])
-    return with_f.select(F.explode(matched).alias("filter_id"), *keep)
+    everything = F.struct(F.lit("").alias("col"), F.lit("").alias("value"))
+    values = F.array(*[F.struct(F.lit(col).alias("col"), F.col(col).alias("value")) for col in FILTER_LISTS.values()], everything)
+    groups = lines.select(*FILTER_LISTS.values()).distinct()
+    groups = groups.select(_group(), F.explode(values).alias("x")).select("group", "x.*")
 
+    def entries(name: str, col: str) -> Column:
+        values = F.array_distinct(F.coalesce(F.col(name), F.array().cast("array<string>")))
+        return F.transform(values, lambda value: F.struct(F.lit(col).alias("col"), value.alias("value")))
 
-def filter_order_lines(features: DataFrame, filters: DataFrame) -> DataFrame:
-    """(filter_id, row_id) for every line a saved filter keeps."""
-    keep = ["row_id"] + list(FILTER_LISTS.values())
-    return filter_memberships(features, filters, keep).select("filter_id", "row_id")
+    needed = sum((F.coalesce((F.size(name) > 0).cast("int"), F.lit(0)) for name in FILTER_LISTS), F.lit(0))
+    wanted = filters.select("filter_id", F.greatest(needed, F.lit(1)).alias("needed"), F.explode(F.concat(
+        *[entries(name, col) for name, col in FILTER_LISTS.items()], F.when(needed == 0, F.array(everything)).otherwise(F.array().cast("array<struct<col:string,value:string>>")))).alias("x"))
+    met = groups.join(wanted.select("filter_id", "needed", "x.*"), ["col", "value"]).groupBy("group", "filter_id", "needed").count()
+    return met.where(F.col("count") == F.col("needed")).groupBy("group").agg(F.collect_list("filter_id").alias("filter_ids"))
 
 
-def executive_kpis(lines: DataFrame, *group: str) -> DataFrame:
-    return lines.groupBy(*group).agg(
-        F.count("*").alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("sales").alias("total_sales"),
-        F.sum("gross_profit").alias("total_profit"),
-        F.sum("cost").alias("total_cost"),
-        F.sum("units").alias("total_units"),
-        F.avg("simulated_lead_time_days").alias("avg_lead_time"),
-        F.avg("shipping_distance_km").alias("avg_distance_km"),
-        F.avg("profit_margin").alias("avg_margin"),
-        F.avg("shipping_efficiency_score").alias("avg_efficiency"),
-        F.avg("operational_risk_score").alias("avg_risk"),
-        F.avg("recommendation_confidence").alias("avg_confidence"),
-    )
+def _group() -> Column:
+    return F.struct(*FILTER_LISTS.values()).alias("group")
 
 
-KPI_INPUTS = ["order_id", "sales", "gross_profit", "cost", "units", "simulated_lead_time_days",
-              "shipping_distance_km", "profit_margin", "shipping_efficiency_score",
-              "operational_risk_score", "recommendation_confidence"]
+def filter_order_lines(features: DataFrame, filters: DataFrame) -> DataFrame:
+    """(filter_id, row_id) for every line a saved filter keeps."""
+    lines = features.select("row_id", _group()).join(filters_by_group(features, filters), "group")
+    return lines.select(F.explode("filter_ids").alias("filter_id"), "row_id")
 
 
-# Up to this many saved filters, each becomes a boolean column of its own.
-UNROLLED_FILTERS = 256
 _MEANS = {"avg_lead_time": "simulated_lead_time_days", "avg_distance_km": "shipping_distance_km",
           "avg_margin": "profit_margin", "avg_efficiency": "shipping_efficiency_score",
           "avg_risk": "operational_risk_score", "avg_confidence": "recommendation_confidence"}
 _SUMS = {"total_sales": "sales", "total_profit": "gross_profit", "total_cost": "cost", "total_units": "units"}
 
 
-def filter_conditions(rows) -> list[tuple[int, Column]]:
-    """(filter_id, pass condition) for each saved filter row."""
-    out = []
-    for r in rows:
-        cond = F.lit(True)
-        for lst, col in FILTER_LISTS.items():
-            values = r[lst]
-            if values:
-                cond = cond & F.coalesce(F.col(col).isin(list(values)), F.lit(False))
-        out.append((r["filter_id"], cond))
-    return out
-
-
 def executive_dashboard(features: DataFrame, filters: DataFrame) -> DataFrame:
     """Executive KPIs per saved filter; a filter selecting nothing keeps its row.
 
-    Each filter is a boolean column; sums, counts and means per filter come
-    from one aggregate over the lines, and distinct orders from a bitmask of
-    passing filters OR-ed per order, so no line is repeated per filter.
+    Lines are added up once by the filtered columns, and orders by the
+    combinations their lines have; filters meet only these small tables.
     """
-    n = filters.count()
-    if n > UNROLLED_FILTERS:
-        return _executive_dashboard_by_pairs(features, filters)
-    conds = filter_conditions(filters.collect())
-    if not conds:
-        return _executive_dashboard_by_pairs(features, filters)
-    measures = ["order_id"] + list(_SUMS.values()) + list(_MEANS.values())
-    flagged = features.select(*dict.fromkeys(measures), *[c.alias(f"_f{i}") for i, (_, c) in enumerate(conds)])
-    aggs = []
-    for i in range(len(conds)):
-        p = F.col(f"_f{i}")
-        aggs.append(F.count_if(p).alias(f"_lines{i}"))
-        aggs += [F.sum(F.when(p, F.col(src))).alias(f"_{name}{i}") for name, src in _SUMS.items()]
-        aggs += [F.avg(F.when(p, F.col(src))).alias(f"_{name}{i}") for name, src in _MEANS.items()]
-    kpis = flagged.agg(*aggs)
-    words = (len(conds) + 62) // 63
-    masks = []
-    for w in range(words):
-        bits = [F.when(F.col(f"_f{i}"), F.lit(1 << (i - 63 * w))).otherwise(F.lit(0))
-                for i in range(63 * w, min(63 * (w + 1), len(conds)))]
-        masks.append(sum(bits[1:], bits[0]).cast("long").alias(f"_m{w}"))
-    per_order = (flagged.where(F.col("order_id").isNotNull()).select("order_id", *masks)
-                 .groupBy("order_id").agg(*[F.bit_or(f"_m{w}").alias(f"_m{w}") for w in range(words)]))
-    orders = per_order.agg(*[
-        F.count_if(F.col(f"_m{i // 63}").bitwiseAND(F.lit(1 << (i % 63))) != 0).alias(f"_orders{i}")
-        for i in range(len(conds))])
-    both = kpis.crossJoin(orders)
-    rows = F.array(*[F.struct(
-        F.lit(fid).cast("long").alias("filter_id"),
-        F.col(f"_lines{i}").cast("long").alias("lines"),
-        F.col(f"_orders{i}").cast("long").alias("orders"),
-        *[F.col(f"_{name}{i}").alias(name) for name in _SUMS],
-        *[F.col(f"_{name}{i}").alias(name) for name in _MEANS]) for i, (fid, _) in enumerate(conds)])
-    out = both.select(F.explode(rows).alias("r")).select("r.*")
-    return out.select("filter_id", "lines", "orders", "total_sales", "total_profit", "total_cost",
-                      F.col("total_units").cast("long").alias("total_units"), *_MEANS)
-
-
-def _executive_dashboard_by_pairs(features: DataFrame, filters: DataFrame) -> DataFrame:
-    """Executive KPIs per saved filter by pairing lines with the filters they pass."""
-    member = filter_memberships(features, filters, KPI_INPUTS + list(FILTER_LISTS.values()))
-    kpis = executive_kpis(member, "filter_id")
-    ids = filters.select("filter_id")
-    out = ids.join(kpis, "filter_id", "left")
-    return out.withColumns({"lines": F.coalesce("lines", F.lit(0)).cast("long"),
-                            "orders": F.coalesce("orders", F.lit(0)).cast("long")})
+    found = filters_by_group(features, filters)
+    sums = features.groupBy(_group()).agg(
+        F.count("*").alias("lines"), *[F.sum(col).alias(name) for name, col in _SUMS.items()],
+        *[F.sum(col).alias(name) for name, col in _MEANS.items()], *[F.count(col).alias(f"n_{name}") for name, col in _MEANS.items()])
+    kpis = sums.join(found, "group").withColumn("filter_id", F.explode("filter_ids")).groupBy("filter_id").agg(
+        F.sum("lines").alias("lines"), *[F.sum(name).alias(name) for name in _SUMS],
+        *[F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in _MEANS])
+    alike = (features.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sort_array(F.collect_set(_group())).alias("groups"))
+             .groupBy("groups").agg(F.count("*").alias("orders")))
+    orders = (alike.select("groups", "orders", F.explode("groups").alias("group")).join(found, "group")
+              .select("groups", "orders", F.explode("filter_ids").alias("filter_id")).distinct()
+              .groupBy("filter_id").agg(F.sum("orders").alias("orders")))
+    out = filters.select("filter_id").join(kpis, "filter_id", "left").join(orders, "filter_id", "left")
+    return out.select("filter_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("lines", "orders")],
+                      "total_sales", "total_profit", "total_cost", F.col("total_units").cast("long").alias("total_units"), *_MEANS)

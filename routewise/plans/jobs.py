@@ -72,8 +72,11 @@ def monthly_restatements(spark, base_dir):
 
 
 def data_quality_audit(spark, base_dir):
+    """The audit rows, also left as a document that other tools read."""
     ws = _ws(spark, base_dir)
-    return ws.table("audit", lambda: audit.data_quality_audit(ws.input("order_lines")))
+    rows = ws.table("audit", lambda: audit.data_quality_audit(ws.input("order_lines")))
+    ws.value("audit_report", lambda: stores.write_report(ws.path("audit_report"), "audit", rows) or True)
+    return rows
 
 
 # Features ---------------------------------------------------------------------

@@ -62,9 +62,11 @@ def test_trained_model_scores_every_candidate(spark, base):
     ws = Workspace.of(spark, base)
     scored = score_lines(ws.features(), ws.dims(), jobs._fitted(ws, "linear"))
     ranked = rank_candidates(scored)
-    complete = F.col("customer_lat").isNotNull() & F.col("customer_lon").isNotNull()
-    for c in models.REGRESSION_NUMERICS:
-        complete = complete & F.col(c).isNotNull()
-    n_lines = ws.features().where(complete).count()
-    assert ranked.count() == n_lines * ws.dims().factory_rows
+    located = ws.features().where(F.col("customer_lat").isNotNull() & F.col("customer_lon").isNotNull())
+    assert ranked.count() == located.count() * ws.dims().factory_rows
+    # Lines without a model input keep their candidates, without a prediction.
+    incomplete = located.where(" or ".join(f"{c} is null" for c in models.REGRESSION_NUMERICS if c != "shipping_distance_km")).select("row_id")
+    assert not incomplete.isEmpty()
+    unpredicted = ranked.where("predicted_lead_time_days is null").select("row_id").distinct()
+    assert unpredicted.exceptAll(incomplete).isEmpty() and incomplete.exceptAll(unpredicted).isEmpty()
     assert recommendations(scored).where(F.col("score_improvement_points") < 0).count() == 0
