@@ -116,12 +116,15 @@ class GroupStatistics:
     factory: DataFrame     # assigned_factory_id, avg_factory_lead_time, factory_utilization_score
     ship_mode: DataFrame   # ship_mode, avg_shipmode_lead_time
     ranges: DataFrame      # one row: min/max of lead, km, margin, ppu and congestion
-    rows: int              # size of the statistics table every group table is cut from
+    rows: dict[str, int]   # size of each group table, by its key
 
 
 def group_statistics(lines: DataFrame) -> GroupStatistics:
     """Every per-group and whole-table statistic of the feature table in one pass.
 
+    The lines are added up once by all keys together; the groups are rolled up
+    from that small table.
+
     ``lines`` must carry region, product_id, assigned_factory_id, _capacity,
     ship_mode, units, simulated_lead_time_days, shipping_distance_km,
     profit_margin and profit_per_unit.
@@ -130,17 +133,19 @@ def group_statistics(lines: DataFrame) -> GroupStatistics:
     sets = [["region"], ["product_id"], ["assigned_factory_id", "_capacity"], ["ship_mode"],
             ["region", "assigned_factory_id", "_capacity"], []]
     lead = F.col("simulated_lead_time_days")
-    stats = (lines.groupingSets(sets, *keys).agg(
+    spans = {"lead": lead, "km": "shipping_distance_km", "margin": "profit_margin", "ppu": "profit_per_unit"}
+    cells = lines.groupBy(*keys).agg(
+        F.sum("units").alias("units"), F.sum(lead).alias("lead_sum"), F.count(lead).alias("lead_count"),
+        *[F.min(c).alias(f"{name}_min") for name, c in spans.items()], *[F.max(c).alias(f"{name}_max") for name, c in spans.items()])
+    stats = (cells.groupingSets(sets, *keys).agg(
         *[F.grouping(k).alias(f"g_{k}") for k in keys[:4]],
         F.sum("units").alias("units"),
-        F.avg(lead).alias("lead_mean"),
-        F.min(lead).alias("lead_min"), F.max(lead).alias("lead_max"),
-        F.min("shipping_distance_km").alias("km_min"), F.max("shipping_distance_km").alias("km_max"),
-        F.min("profit_margin").alias("margin_min"), F.max("profit_margin").alias("margin_max"),
-        F.min("profit_per_unit").alias("ppu_min"), F.max("profit_per_unit").alias("ppu_max"),
+        F.try_divide(F.sum("lead_sum"), F.sum("lead_count")).alias("lead_mean"),
+        *[F.min(f"{name}_min").alias(f"{name}_min") for name in spans], *[F.max(f"{name}_max").alias(f"{name}_max") for name in spans],
     )).cache()
     # Counting materializes the cache and bounds every table derived from it.
-    rows = stats.count()
+    counted = stats.groupBy(*[f"g_{k}" for k in keys[:4]]).count().collect()
+    rows = {k: sum(row["count"] for row in counted if row[f"g_{k}"] == 0) for k in keys[:4]}
 
     def only(*in_set):
         cond = F.lit(True)
@@ -228,15 +233,12 @@ def build_feature_table(clean: DataFrame, dims: Dimensions, *, median_km: float
         median_km = median_distance(base)
     lines = add_lead_time(impute_distance(base, median_km))
     g = group_statistics(lines)
-    # Each group table is a slice of the counted statistics table: broadcast
-    # within the bound, shuffle joins beyond it.
-    def side(df):
-        return bounded_broadcast(df, g.rows, BROADCAST_ROW_LIMIT)
-    joined = (lines
-              .join(side(g.region), "region", "left")
-              .join(side(g.product), "product_id", "left")
-              .join(side(g.factory), "assigned_factory_id", "left")
-              .join(side(g.ship_mode), "ship_mode", "left")
+    # Each group table was counted by itself: broadcast within the bound, a
+    # shuffle join beyond it.
+    joined = lines
+    for key, table in (("region", g.region), ("product_id", g.product), ("assigned_factory_id", g.factory), ("ship_mode", g.ship_mode)):
+        joined = joined.join(bounded_broadcast(table, g.rows[key], BROADCAST_ROW_LIMIT), key, "left")
+    joined = (joined
               .crossJoin(F.broadcast(g.ranges)))
     scaled = joined.withColumns(scaled_columns())
     scored = scaled
