@@ -8,6 +8,8 @@ distributed order statistics of :mod:`routewise.functions.quantiles`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,20 +95,23 @@ def data_quality_audit(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
-    """Rows equal to an earlier row in every column (nulls equal)."""
-    repeats = raw.groupBy(*raw.columns).count().agg(F.sum(F.col("count") - 1).alias("v"))
+    """Rows equal to an earlier row in every column (nulls equal).
+
+    Rows travel as 128 bits of hashes, which also cover where the nulls stand.
+    """
+    parts = [*raw.columns, *[F.col(c).isNull() for c in raw.columns]]
+    repeats = raw.groupBy(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b")).count().agg(F.sum(F.col("count") - 1).alias("v"))
     return repeats.select(F.lit("duplicate_rows").alias("check_name"), F.lit(None).cast("string").alias("col"),
                           F.coalesce(F.col("v"), F.lit(0)).cast("double").alias("value"),
                           F.lit(None).cast("string").alias("detail"))
 
 
 def iqr_fences(raw: DataFrame, columns=MONEY_COLUMNS) -> list[tuple[str, float, float, float, float]]:
-    """(col, q1, q3, lower fence, upper fence) with exact quartiles."""
-    out = []
-    for c in columns:
-        if c not in raw.columns:
-            continue
-        q = exact_quantiles(raw, c, [0.25, 0.75])
+    """(col, q1, q3, lower fence, upper fence) with exact quartiles, all columns at once."""
+    out, columns = [], [c for c in columns if c in raw.columns]
+    with ThreadPoolExecutor(max_workers=max(1, len(columns))) as pool:
+        quartiles = list(pool.map(lambda c: exact_quantiles(raw, c, [0.25, 0.75]), columns))
+    for c, q in zip(columns, quartiles):
         q1, q3 = q[0.25], q[0.75]
         if q1 is None:
             out.append((c, None, None, None, None))

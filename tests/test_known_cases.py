@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from routewise.functions.columns import haversine_km, keyed_normal, keyed_uniform, parse_day_month_year, r2
 from routewise.functions.quantiles import exact_quantiles
 from routewise.functions.ranking import global_rank
+from routewise.operators import audit
 from routewise.operators.candidates import rank_candidate_array, risk_band
 from routewise.operators.clean import clean_order_lines
 from routewise.operators.features import lead_time_expr, minmax, score_columns
@@ -225,3 +226,9 @@ def test_repeated_factory_key_is_rejected(spark):
     loc = spark.createDataFrame([("S", 1.0, 1.0)], "state_province string, lat double, lon double")
     with pytest.raises(DimensionKeyError):
         load_dimensions(f, loc)
+
+
+def test_repeats_tell_nulls_apart(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", None, 0.0), (None, None, None), (None, None, None), ("a", "a", 0.0)]
+    table = spark.createDataFrame(rows, "x string, y string, z double")
+    assert audit.duplicate_report(table).first()["value"] == 3.0
