@@ -26,7 +26,7 @@ from routewise.functions.sizing import broadcast_if_small
 from routewise.llm.shared import dealt_in_order, settled, slices, stored
 
 #: Elements that never hold page text.
-SILENT = frozenset("head script style noscript template svg math iframe object canvas select textarea".split())
+SILENT = frozenset("head title script style noscript template svg math iframe object canvas select textarea".split())
 #: Elements around the text of a page.
 CHROME = frozenset("nav header footer aside form menu dialog button".split())
 ARTICLE = frozenset("article main".split())
@@ -55,10 +55,26 @@ for _term in ("dd", "dt"):
     IMPLIED_ENDS[_term] = [(frozenset("dd dt".split()), _LIST_STOPS), *IMPLIED_ENDS[_term]]
 #: Different pages a host needs before what they repeat counts as template even inside an article.
 ARTICLE_PAGES = 4
-#: Words in a class, id or role that mark what surrounds the text.
+#: Classes, ids and roles that mark what surrounds the text.
 ROLES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
                   "contentinfo disqus menu modal navbar navigation newsletter notice popup promo related reply replies respond "
                   "search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
+#: Words that may stand beside one of ROLES in a longer name, such as "cookie-banner" or "left-sidebar-2".
+PARTS = frozenset("area bar block bottom box button buttons container content footer form global header inner item items left line links list main "
+                  "media message nav outer overlay page panel post posts primary right row secondary section side site slot thread top unit widget wrap "
+                  "wrapper".split())
+
+
+def is_surroundings(names: str) -> bool:
+    """Whether one of the class names, ids or roles says that an element isn't page text.
+
+    All words of such a name must fit: "share-buttons" does, but "share-enabled", "ad-free" and "search-results" describe something else.
+    """
+    for name in names.lower().split():
+        words = {word for word in re.split(r"[_-]+", name) if word and not word.isdigit()}
+        if words & ROLES and words <= ROLES | PARTS:
+            return True
+    return False
 
 
 class BlockReader(HTMLParser):
@@ -82,17 +98,15 @@ class BlockReader(HTMLParser):
             return "silent"
         if tag in CHROME and not (tag == "header" and self.depth["article"]):
             return "chrome"
-        names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role")).lower()
+        if tag in ARTICLE:
+            return "article"
+        names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
         hidden = any(name == "hidden" for name, _ in attributes)
-        words = set(re.split(r"[\s_-]+", names))
-        # "has-sidebar" and the like describe a frame around everything.
-        if tag not in ("html", "body") and (hidden or words & ROLES and not words & {"has", "with", "no", "without"}):
-            return "chrome"
-        return "article" if tag in ARTICLE else ""
+        return "chrome" if tag not in ("html", "body") and (hidden or is_surroundings(names)) else ""
 
     def close_from(self, at: int) -> None:
         """Close the open elements from position ``at`` on."""
-        if any(kind for _, kind in self.open[at:]):
+        if any(kind and tag not in INLINE for tag, kind in self.open[at:]):
             self.end_block()
         for _, kind in self.open[at:]:
             if kind:
@@ -122,8 +136,8 @@ class BlockReader(HTMLParser):
         if tag in VOID:
             return
         kind = self.kind_of(tag, attributes)
-        if kind and tag in INLINE:
-            self.end_block()
+        if kind and tag in INLINE:  # a counter or label within a sentence, which goes on after it
+            kind = "silent"
         self.open.append((tag, kind))
         if kind:
             self.depth[kind] += 1
@@ -220,18 +234,14 @@ def own_text(page: dict, neighbours: list[dict]) -> str:
     """The main blocks of ``page`` without the template.
 
     The template is what the page has in common with a neighbour, in the same
-    order, and with most of its host.  The second condition tells it from the
-    text of a page that stands beside its own copy.  A page that has nothing
-    else is kept whole, and so is an article on a host with very few pages,
-    where a repeated passage says less than the markup.
+    order, and with most of its host (``hashes`` are null for other blocks).
+    The second condition tells it from the text of a page that stands beside
+    its own copy.  A page that has nothing else is kept whole.
     """
-    if page["article"] and (page["pages"] or 0) < ARTICLE_PAGES:
-        return "\n".join(page["texts"])
-    usual = set(page["usual"] or ())
-    own = [i for i, value in enumerate(page["hashes"]) if value in usual]
+    own = [i for i, value in enumerate(page["hashes"]) if value is not None]
     template = set()
     for other in neighbours:
-        shared = shared_blocks([page["hashes"][i] for i in own], [value for value in other["hashes"] if value in usual])
+        shared = shared_blocks([page["hashes"][i] for i in own], [value for value in other["hashes"] if value is not None])
         template.update(own[i] for i in shared)
     return "\n".join([text for place, text in zip(page["places"], page["texts"]) if place not in template] or page["texts"])
 
@@ -241,20 +251,31 @@ def extract_main_text(pages: DataFrame, range_rows: int = 2048) -> DataFrame:
 
     A page is compared with the pages before and after it on its host, in URL
     path order; a page alone on its host goes by its markup.  Null and empty
-    pages give an empty text.  Host and path come from the URL without scheme,
-    query and fragment; pages without a URL count as one host.
+    pages give an empty text.  Pages of one path are ordered by query and then
+    by ``page_id``; those without a URL count as one host.
     """
-    address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
-    pages = pages.select("page_id", "url", "html", address.alias("address"), F.lower(F.substring_index(address, "/", 1)).alias("host"))
+    address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|#.*$", "")
+    host = F.lower(F.regexp_extract(address, r"^[^/?]*", 0))
+    # The number at the end keeps many pages of one address from meeting in one range.
+    address = F.concat_ws(" ", address, F.lpad(F.coalesce("page_id", F.lit(0)).cast("string"), 20, "0"))
+    pages = pages.select("page_id", "url", "html", address.alias("address"), host.alias("host"))
     blocks = stored(block_table(pages))
     blocks = blocks.join(broadcast_if_small(settled(usual_blocks(blocks))), "host", "left")
+    # Only pages whose text may hold template send it to their neighbours; an article on a host with very few
+    # pages doesn't, as a repeated passage says less than the markup there.
+    blocks = blocks.withColumn("hashes", F.transform("hashes", lambda value: F.when(F.array_contains("usual", value), value)))
+    framed = F.exists("places", lambda place: F.get("hashes", place).isNotNull()) & ~(F.col("article") & (F.col("pages") < ARTICLE_PAGES))
+    blocks = blocks.withColumn("framed", F.coalesce(framed, F.lit(False)))
+    text = F.array_join("texts", "\n")
+    unframed = blocks.where("not framed").select("page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))
+    blocks = blocks.where("usual is not null").withColumn("texts", F.when(F.col("framed"), F.col("texts")))
     kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = page = None
 
         def finish(after: dict | None) -> list[dict]:
-            if page is None or page["beside"]:
+            if page is None or page["beside"] or not page["framed"]:
                 return []
             text = own_text(page, [x for x in (before, after) if x and (x["part"], x["host"]) == (page["part"], page["host"])])
             return [{"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}]
@@ -267,6 +288,7 @@ def extract_main_text(pages: DataFrame, range_rows: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, kinds)
         yield pa.RecordBatch.from_pylist(finish(None), kinds)
 
-    return (dealt_in_order(blocks, "address", range_rows, "page_id", "url", "hashes", both_sides=True)
-            .select("page_id", "url", "host", "hashes", "places", "texts", "article", "pages", "usual", "part", F.expr("ahead or behind").alias("beside"))
-            .mapInArrow(run, "page_id long, url string, text string, n_chars long"))
+    compared = dealt_in_order(blocks.select("page_id", "url", "address", "host", "hashes", "places", "texts", "framed"),
+                              "address", range_rows, "page_id", "url", "hashes", both_sides=True)
+    return unframed.union(compared.select("page_id", "url", "host", "hashes", "places", "texts", "framed", "part", F.expr("ahead or behind").alias("beside"))
+                          .mapInArrow(run, "page_id long, url string, text string, n_chars long"))

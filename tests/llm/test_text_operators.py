@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import os
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -180,11 +181,25 @@ def test_fingerprints_ignore_order_and_follow_edits(docs):
         assert row.edited_fingerprint == str(multiset.Fingerprint().add(edited)) and row.n_chars == len(text)
 
 
-def test_subword_lattice_sums_all_segmentations():
-    vocabulary = {piece: np.log(p) for piece, p in {"a": 0.3, "b": 0.2, "ab": 0.3, "aba": 0.2}.items()}
-    ways = [("aba",), ("ab", "a"), ("a", "b", "a")]
-    end = subword.PieceTrie(vocabulary).path("aba")[-1]
-    assert np.exp(end.forward) == pytest.approx(sum(np.exp(sum(vocabulary[p] for p in way)) for way in ways)) and end.count == 1
+def test_subword_lattice_equals_all_segmentations():
+    vocabulary = {piece: np.log(p) for piece, p in {"a": 0.25, "b": 0.2, "ab": 0.2, "aba": 0.2, "bbab": 0.1}.items()} | {"<0x63>": np.log(0.05)}
+
+    def ways(word):
+        """Log probability and number of pieces of every segmentation."""
+        if not word:
+            yield 0.0, 0
+        for end in range(1, len(word) + 1):
+            score = vocabulary["<0x63>"] if word[:end] == "c" else vocabulary.get(word[:end])
+            if score is not None:
+                yield from ((score + rest, count + 1) for rest, count in ways(word[end:]))
+
+    summed, best = subword.PieceTrie(vocabulary), subword.BestPieceTrie(vocabulary)
+    for word in ["".join(letters) for size in range(1, 8) for letters in product("abc", repeat=size)]:
+        scores = list(ways(word))
+        assert np.exp(summed.path(word)[-1].forward) == pytest.approx(sum(np.exp(score) for score, _ in scores))
+        end, top = best.path(word)[-1], max(score for score, _ in scores)
+        assert end.forward == pytest.approx(top) and any(count == end.count and score == pytest.approx(top) for score, count in scores)
+        assert "".join(best.best_pieces(word)) == word and len(best.best_pieces(word)) == end.count
 
 
 def test_base_score_counts_all_training_words(docs, vocabularies):
@@ -231,10 +246,24 @@ def test_page_text_does_not_depend_on_ranges(spark):
         assert {r.page_id: r.text for r in pages.extract_main_text(table, range_rows).collect()} == {i: f"text {i}" for i in range(12)}
 
 
-def test_end_tags_may_be_left_out():
-    def shown(html):
-        return [text for text, _, in_chrome in pages.read_blocks(html) if not in_chrome]
+def test_pages_that_differ_only_in_the_query(spark):
+    rows = [(i, None if i % 3 == 0 else f"http://a.example/show?id={i}", f"<div>Site</div><p>text {i}</p>") for i in range(300)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.extract_main_text(table, 20).collect()} == {i: f"text {i}" for i in range(300)}
+
 
+def shown(html):
+    """The text blocks outside menus and the like."""
+    return [text for text, _, in_chrome in pages.read_blocks(html) if not in_chrome]
+
+
+def test_class_names_that_only_resemble_surroundings():
+    assert shown('<title>no</title><article class="post share-enabled">one</article><div class="ad-free layout">two</div>') == ["one", "two"]
+    assert shown('<div class="search-results">one</div><div class="cookie-banner">no</div><div class="left sidebar-2">no</div>') == ["one"]
+    assert shown('<p>one <span class="share">5</span> two</p>') == ["one two"]
+
+
+def test_end_tags_may_be_left_out():
     assert shown("<html><head><title>T</title><meta charset=utf-8><body><p>one<p>two") == ["one", "two"]
     assert shown("<head><title>T</title><div>one</div>") == shown("<head><title>T</title>one") == ["one"]
     assert shown("<div><p class=notice>no<p>one<div>two</div></div>") == ["one", "two"]
