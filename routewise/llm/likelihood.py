@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewise.llm.shared import settled, slices, text_bytes
-from routewise.llm.subword import START, PieceTrie
+from routewise.llm.subword import START, BestPieceTrie, PieceTrie
 
 END = b""        # ends every document; as a piece, every word
 SEED = 42
@@ -75,7 +75,7 @@ def fit_pieces(words: DataFrame, vocabulary: dict[str, float], rounds: int = 2)
         shared = words.sparkSession.sparkContext.broadcast(vocabulary)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie, counts = PieceTrie(shared.value), Counter()
+            trie, counts = BestPieceTrie(shared.value), Counter()
             for batch in batches:
                 for word in sorted(text_bytes(batch["word"])):
                     if word:

@@ -1,16 +1,17 @@
 """Segment words into the pieces of an existing vocabulary, sharing work between words.
 
 Words are inserted in a trie.  A node holds what the unigram model says of the
-prefix that leads to it: the log probability summed over all segmentations,
-and the best single segmentation.  Both follow from earlier nodes, so a prefix
+prefix that leads to it: the log probability summed over all segmentations, or
+the best single segmentation.  Either follows from earlier nodes, so a prefix
 that many words share is computed once.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
-from math import exp, log
+from math import exp, log, log1p
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from routewise.llm.shared import slices, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
 START = "▁"  # stands before every word in the vocabulary's pieces
+BYTE_PIECE = re.compile(r"<0x[0-9A-F]{2}>")
 
 
 def load_vocabulary(tokenizer_dir: str) -> dict[str, float]:
@@ -37,57 +39,84 @@ def load_vocabulary(tokenizer_dir: str) -> dict[str, float]:
     return {piece: -log(rank + 1) - total for piece, rank in ranks.items()}
 
 
-class _Node:
-    __slots__ = ("children", "forward", "best", "count", "back")
+class _Node(dict):
+    """The following nodes by character, and what is known of the prefix that ends here."""
 
-    def __init__(self, forward: float, best: float, count: int, back: int):
-        self.children: dict[str, _Node] = {}
-        self.forward, self.best, self.count, self.back = forward, best, count, back
+    __slots__ = ("forward", "count", "back")
+
+    def __init__(self, forward: float = 0.0, count: int = 0, back: int = 0):
+        self.forward, self.count, self.back = forward, count, back
 
 
 class PieceTrie:
-    """Unigram segmentations of words; forgets its nodes when there are ``limit`` of them."""
+    """Unigram segmentations of words; forgets its nodes when there are ``limit`` of them.
+
+    A node's ``forward`` is the log probability of its prefix, summed over all
+    segmentations.  ``count`` and ``back`` (pieces, and length of the last one)
+    belong to :class:`BestPieceTrie`.
+    """
 
     def __init__(self, vocabulary: dict[str, float], limit: int = 500_000):
         self.vocabulary, self.limit = vocabulary, limit
-        self.longest = max(map(len, vocabulary))
+        # Whatever a piece may end in: its log probability, or 0 if it is no piece itself.  A search for the
+        # pieces that end at a character grows to the left and stops at the first string that isn't in here.
+        self.endings = {piece[at:]: 0.0 for piece in vocabulary for at in range(len(piece)) if not BYTE_PIECE.fullmatch(piece)}
+        self.endings.update((piece, score) for piece, score in vocabulary.items() if piece in self.endings)
         self.clear()
 
     def clear(self) -> None:
-        self.root, self.nodes = _Node(0.0, 0.0, 0, 0), 0
+        self.root, self.nodes = _Node(), 0
 
     def _bytes(self, character: str) -> tuple[float, int]:
         """Log probability and number of the byte pieces of a character the vocabulary lacks."""
         pieces = [f"<0x{byte:02X}>" for byte in character.encode("utf-8", "replace")]
         return sum(self.vocabulary[piece] for piece in pieces), len(pieces)
 
+    def _reached(self, path: list[_Node], word: str, end: int) -> _Node:
+        """A new node for the first ``end`` characters of ``word``; ``path`` holds those of all shorter prefixes."""
+        get = self.endings.get
+        forward = path[-1].forward + (get(word[end - 1]) or self._bytes(word[end - 1])[0])
+        for start in range(end - 2, -1, -1):
+            score = get(word[start:end])
+            if score is None:
+                break
+            if score:
+                way = path[start].forward + score
+                forward = way + log1p(exp(forward - way)) if way > forward else forward + log1p(exp(way - forward))
+        return _Node(forward)
+
     def path(self, word: str) -> list[_Node]:
         """The nodes from the root to the end of ``word``; the last one describes the word."""
         if self.nodes > self.limit:
             self.clear()
-        node, path, get = self.root, [self.root], self.vocabulary.get
+        node, path = self.root, [self.root]
         for end, character in enumerate(word, 1):
-            following = node.children.get(character)
+            following = node.get(character)
             if following is None:
-                ways, best, count, back = [], -1e300, 0, 1
-                for size in range(1, min(end, self.longest) + 1):
-                    score, pieces = get(word[end - size:end]), 1
-                    if score is None:
-                        if size > 1:
-                            continue
-                        score, pieces = self._bytes(character)
-                    before = path[end - size]
-                    ways.append(before.forward + score)
-                    if before.best + score > best:
-                        best, count, back = before.best + score, before.count + pieces, size
-                high = max(ways)
-                forward = high if len(ways) == 1 else high + log(sum(exp(way - high) for way in ways))
-                following = node.children[character] = _Node(forward, best, count, back)
+                following = node[character] = self._reached(path, word, end)
                 self.nodes += 1
             node = following
             path.append(node)
         return path
 
+
+class BestPieceTrie(PieceTrie):
+    """Like :class:`PieceTrie` for the most probable segmentation alone, whose log probability is ``forward``."""
+
+    def _reached(self, path: list[_Node], word: str, end: int) -> _Node:
+        get, before = self.endings.get, path[-1]
+        score, pieces = get(word[end - 1]), 1
+        if not score:
+            score, pieces = self._bytes(word[end - 1])
+        best, count, back = before.forward + score, before.count + pieces, 1
+        for start in range(end - 2, -1, -1):
+            score = get(word[start:end])
+            if score is None:
+                break
+            if score and path[start].forward + score > best:
+                best, count, back = path[start].forward + score, path[start].count + 1, end - start
+        return _Node(best, count, back)
+
     def best_pieces(self, word: str) -> list[str]:
         """The most probable segmentation of ``word``."""
         path, end, pieces = self.path(word), len(word), []
@@ -103,7 +132,7 @@ class WordTokens(dict):
 
     def __init__(self, vocabulary: dict[str, float], limit: int = 500_000):
         super().__init__()
-        self.trie, self.limit = PieceTrie(vocabulary), limit
+        self.trie, self.limit = BestPieceTrie(vocabulary), limit
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
