@@ -14,11 +14,11 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +26,20 @@ from routewise.llm.shared import settled, slices
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: How the tokenizer cuts lower-cased text before it looks up word pieces.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Texts of these characters only are cut the same way by WORD and the tokenizer.
+#: Texts of these characters only are cut into words by WORD as the tokenizer cuts them.
 PLAIN = re.compile(r"[\t\n\r\x20-\x7e\u00a1-\u024f\u2010-\u2027]*")
 
 
+def _plain(category: str) -> str:
+    """The lower-cased plain characters of a Unicode category, for use in a pattern."""
+    found = {low for code in range(0x2028) if PLAIN.fullmatch(chr(code)) for low in chr(code).lower()}
+    return re.escape("".join(sorted(c for c in found if unicodedata.category(c).startswith(category))))
+
+
+#: How the tokenizer cuts lower-cased text before it looks up word pieces.
+WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[{0}]+|[{1}]|[^\\s{0}{1}]+".format(_plain("L"), _plain("N")))
+
+
 class WordEncoder(dict):
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
@@ -50,15 +58,31 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        return self._ids(word)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words side by side, in one text."""
         if len(self) >= self.limit:
             self.clear()
-        ids = self[word] = self._ids(word)
-        return ids
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        starts = np.flatnonzero(np.diff(np.array(found.word_ids, np.int64), prepend=-1)) * 4
+        if len(starts) == len(words):
+            self.update(zip(words, (ids[i:j] for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [None if not PLAIN.fullmatch(text) or any(token in text for token in self.special)
+               else WORD.findall(unicodedata.normalize("NFC", text).lower()) for text in texts]
+        new = list(set().union(*filter(None, cut)).difference(self))
+        for at in range(0, len(new), 10_000):
+            self.learn(new[at:at + 10_000])
+        return [self._ids(text) if words is None else b"".join(map(self.__getitem__, words)) for text, words in zip(texts, cut)]
+
 
-    def encode(self, text: str) -> bytes:
-        if not PLAIN.fullmatch(text) or any(token in text for token in self.special):
-            return self._ids(text)
-        return b"".join(map(self.__getitem__, WORD.findall(unicodedata.normalize("NFC", text).lower())))
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file; a Python worker keeps it for its next tasks."""
+    return WordEncoder(path)
 
 
 @dataclass(frozen=True)
@@ -86,11 +110,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> Dat
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, width = WordEncoder(path), 4 * length
+        encoder, width = word_encoder(path), 4 * length
         for batch in slices(batches, "text"):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.encode(text or "") + bytes(4)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode([text or "" for text in batch["text"].to_pylist()])):
+                ids += bytes(4)
                 for piece, at in enumerate(range(0, len(ids), width)):
                     own = ids[at:at + width]
                     rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
