@@ -181,9 +181,10 @@ def earlier_strings(entries: list[tuple[bytes, np.ndarray, np.ndarray]], length:
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of byte ranges that an earlier, different text already has.
 
-    Ranges may overlap.  Texts equal to an earlier one as a whole are left out.
+    Ranges may overlap.  Texts equal to an earlier one as a whole are left out, and so are those without ``doc_id``.
     """
-    docs = docs.select("doc_id", "text").where(F.octet_length("text") >= length)
+    everything = docs.select("doc_id", "text")
+    docs = everything.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull())
     texts = settled(docs.select("doc_id", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")))
     copies = whole_copies(texts)
     total = texts.agg(F.sum("bytes")).first()[0] or 0
@@ -225,6 +226,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in slices(batches, "text", 16 << 20):
             runs: dict[int, list] = {}
             for doc_id, text, keys in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), batch["keys"]):
+                if len(text) < length or not keys.is_valid:
+                    continue
                 grams = smallest_grams(text, length)
                 edges = np.r_[0, np.flatnonzero(grams[1:] != grams[:-1]) + 1, len(grams)]
                 grams = grams[edges[:-1]]
@@ -255,7 +258,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             found += earlier_strings(group, length)
         return pd.DataFrame(dict(zip(("doc_id", "start", "stop"), map(np.concatenate, zip(*found)))))
 
-    return (docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(send_runs, "bucket long, " + ", ".join(f"{name} binary" for name in parts))
+    # A left join of all rows, like the one that takes the strings out: Spark then shuffles the texts once for both.
+    return (everything.join(wanted, "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(send_runs, "bucket long, " + ", ".join(f"{name} binary" for name in parts))
             .groupBy("bucket").applyInPandas(merged, "doc_id long, start long, stop long"))
 
 
@@ -277,7 +281,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select("doc_id", "text")
     long = docs.where(F.octet_length("text") >= length)
     copies = whole_copies(long.select("doc_id", F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")))
-    spans = repeated_spans(long.where("doc_id is not null"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     # A copy of a whole earlier text goes from its first byte to its last.
     whole = copies.select("doc_id", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2 ** 62).alias("stop"))).alias("spans"))
     spans = spans.unionByName(whole).withColumnRenamed("doc_id", "of_doc")
