@@ -131,6 +131,10 @@ def _matches_in_block(docs: DataFrame, items, shingle: int, threshold: float, ra
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, all columns, that contain no benchmark item."""
-    found = settled(benchmark_matches(docs, benchmark, **options).select("doc_id").distinct())
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    """The rows of ``docs``, all columns, that contain no benchmark item.
+
+    Rows are told apart by a 64-bit hash of their text, so missing and repeated ids don't matter.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = settled(benchmark_matches(texts, benchmark, **options).select(F.col("doc_id").alias("_leaked")).distinct())
+    return docs.join(found, F.xxhash64(docs["text"]) == found["_leaked"], "left_anti")

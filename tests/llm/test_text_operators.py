@@ -140,6 +140,14 @@ def test_benchmark_passages_are_found(spark, docs):
     assert found == {(100, 1): 1.0, (101, 1): pytest.approx(51 / 61), (103, 2): 1.0}
 
 
+def test_a_leaked_document_takes_no_other_with_it(spark):
+    item = " ".join(f"word{i}" for i in range(30))
+    table = spark.createDataFrame([(None, "so " + item), (None, "clean"), (1, item), (1, "also clean"), (2, None)], "doc_id long, text string")
+    kept = decontaminate.drop_contaminated(table, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(row.text or "" for row in kept.collect()) == ["", "also clean", "clean"]
+    assert decontaminate.drop_contaminated(table.where("false"), spark.createDataFrame([], "item_id long, text string")).isEmpty()
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(3)
     syllables = {"north": ["ska", "ven", "oj", "tur"], "south": ["llo", "aci", "ero", "qui"]}
