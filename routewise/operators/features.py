@@ -222,6 +222,25 @@ def base_features(clean: DataFrame, dims: Dimensions) -> DataFrame:
     return add_financial_ratios(add_shipping_distance(assign_factories(geocode_customers(lines, dims), dims)))
 
 
+def join_statistics(lines: DataFrame, g: GroupStatistics) -> DataFrame:
+    """``lines`` with the values of their groups and the whole-table ranges.
+
+    Each group table was counted by itself: broadcast within the bound, a
+    shuffle join beyond it.
+    """
+    for key, table in (("region", g.region), ("product_id", g.product), ("assigned_factory_id", g.factory), ("ship_mode", g.ship_mode)):
+        lines = lines.join(bounded_broadcast(table, g.rows[key], BROADCAST_ROW_LIMIT), key, "left")
+    return lines.crossJoin(F.broadcast(g.ranges))
+
+
+def add_scores(lines: DataFrame) -> DataFrame:
+    """The columns of the feature table from lines that carry their statistics."""
+    scored = lines.withColumns(scaled_columns())
+    for name, expr in score_columns().items():  # later scores use earlier ones
+        scored = scored.withColumn(name, expr)
+    return scored.select(*FEATURE_COLUMNS)
+
+
 def build_feature_table(clean: DataFrame, dims: Dimensions, *, median_km: float | None = None) -> DataFrame:
     """The 42-column feature table of ``clean`` lines (one row per line).
 
@@ -232,16 +251,4 @@ def build_feature_table(clean: DataFrame, dims: Dimensions, *, median_km: float
     if median_km is None:
         median_km = median_distance(base)
     lines = add_lead_time(impute_distance(base, median_km))
-    g = group_statistics(lines)
-    # Each group table was counted by itself: broadcast within the bound, a
-    # shuffle join beyond it.
-    joined = lines
-    for key, table in (("region", g.region), ("product_id", g.product), ("assigned_factory_id", g.factory), ("ship_mode", g.ship_mode)):
-        joined = joined.join(bounded_broadcast(table, g.rows[key], BROADCAST_ROW_LIMIT), key, "left")
-    joined = (joined
-              .crossJoin(F.broadcast(g.ranges)))
-    scaled = joined.withColumns(scaled_columns())
-    scored = scaled
-    for name, expr in score_columns().items():  # later scores use earlier ones
-        scored = scored.withColumn(name, expr)
-    return scored.select(*FEATURE_COLUMNS)
+    return add_scores(join_statistics(lines, group_statistics(lines)))

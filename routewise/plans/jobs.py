@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators import (approximate, audit, candidates, features, history, models, network, reallocation,
+from routewise.operators import (approximate, audit, backtest, candidates, features, history, models, network, reallocation,
                                  reports, sampling, segments)
 from routewise.plans.workspace import Workspace
 from routewise.schema import LEAD_TIME
@@ -412,6 +412,12 @@ def _comparison(ws: Workspace) -> list:
     return ws.value("comparison", build)
 
 
+def backtest_lead_time_model(spark, base_dir):
+    """Errors of the linear model on each quarter, learned from earlier quarters only."""
+    ws = _ws(spark, base_dir)
+    return ws.value("backtest", lambda: backtest.backtest_lead_times(ws.clean_lines(), ws.dims()))
+
+
 def train_and_select_model(spark, base_dir):
     ws = _ws(spark, base_dir)
     fitted = _comparison(ws)
