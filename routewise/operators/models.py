@@ -63,12 +63,12 @@ def linear_pipeline(label: str = LEAD_TIME) -> Pipeline:
     return Pipeline(stages=preprocessing_stages() + [fit])
 
 
-def design_rows(features: DataFrame, label: str = LEAD_TIME) -> DataFrame:
-    """Feature lines usable for fitting and scoring, with split and fold."""
+def design_rows(features: DataFrame, label: str = LEAD_TIME, *more: str) -> DataFrame:
+    """Feature lines usable for fitting and scoring, with split and fold; ``more`` names further columns to keep."""
     ok = F.col(label).isNotNull()
     for c in REGRESSION_NUMERICS:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    cols = ["row_id", label] + REGRESSION_NUMERICS + REGRESSION_CATEGORICALS
+    cols = ["row_id", label] + REGRESSION_NUMERICS + REGRESSION_CATEGORICALS + list(more)
     return _with_split(features.where(ok).select(*dict.fromkeys(cols)))
 
 
