@@ -69,3 +69,13 @@ def test_labels_for_few_clusters(spark, n):
 def test_both_k_searches_try_as_many_starts():
     starts = [inspect.signature(search).parameters["restarts"].default for search in (segments.k_search, segments.quick_k_search)]
     assert starts == [segments.RESTARTS] * 2 == [10, 10]
+
+
+def test_silhouette_of_stored_points_joined_with_their_clusters(spark, tmp_path):
+    # Made-up points 0, 1 and 4, 5 on a line.
+    spark.createDataFrame([(i, x, 0.0, 0.0, 0.0, 0.0) for i, x in enumerate([0.0, 1.0, 4.0, 5.0])],
+                          "row_id long, z0 double, z1 double, z2 double, z3 double, z4 double").write.parquet(str(tmp_path / "points"))
+    points = spark.read.parquet(str(tmp_path / "points"))
+    clusters = spark.range(4).select(F.col("id").alias("row_id"), F.floor(F.col("id") / 2).cast("int").alias("route_cluster"))
+    got = segments.silhouettes(points.join(clusters, "row_id"), ["route_cluster"]).first()
+    assert (got.points, got.clusters, round(got.silhouette, 6)) == (4, 2, 0.746032)
