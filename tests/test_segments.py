@@ -79,3 +79,18 @@ def test_silhouette_of_stored_points_joined_with_their_clusters(spark, tmp_path)
     clusters = spark.range(4).select(F.col("id").alias("row_id"), F.floor(F.col("id") / 2).cast("int").alias("route_cluster"))
     got = segments.silhouettes(points.join(clusters, "row_id"), ["route_cluster"]).first()
     assert (got.points, got.clusters, round(got.silhouette, 6)) == (4, 2, 0.746032)
+
+
+def test_all_starts_of_every_k_share_their_passes(spark, monkeypatch):
+    # Made-up points around four corners.
+    rng = np.random.default_rng(5)
+    x = rng.normal(scale=0.2, size=(400, 5)) + np.eye(5)[rng.integers(0, 4, 400)] * 6
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "row_id long, z0 double, z1 double, z2 double, z3 double, z4 double")
+    passes, one_pass = [], segments._pass_over
+    monkeypatch.setattr(segments, "_pass_over", lambda points, starts: passes.append(len(starts)) or one_pass(points, starts))
+    found = segments.kmeans(points, [2, 4], restarts=10)
+    assert len(passes) < 5
+    for clustering in found.values():
+        away = ((x[:, None] - clustering.centres) ** 2).sum(axis=2)
+        assert clustering.cost == pytest.approx(away.min(axis=1).sum())
+        assert np.allclose(clustering.centres, [x[away.argmin(axis=1) == i].mean(axis=0) for i in range(len(clustering.centres))])
