@@ -7,6 +7,10 @@ branch the sets by tokens, but only nodes that are still crowded branch again.
 Members of small nodes are compared side by side, first by a byte of each
 token, then, if that leaves them in question, by their full sets.  The number
 of trees follows from the recall asked for.
+
+Sets that no path tells apart are first dealt out at random, which links most
+of a large group of near copies.  Those that remain outside the largest group
+of their node are then compared with every member of the node.
 """
 
 from __future__ import annotations
@@ -89,7 +93,10 @@ def _describe(docs: DataFrame, size: int, trees: int) -> DataFrame:
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """The small node each set reaches in each tree: ``node``, ``set_id``, ``n_shingles`` and ``sketch``."""
+    """The small node each set reaches in each tree: ``node``, ``crowd``, ``set_id``, ``n_shingles`` and ``sketch``.
+
+    ``crowd`` names the node whose members no path told apart, if there were too many to compare at once.
+    """
     rows = (sets.select("set_id", "n_shingles", "sketch", F.posexplode("paths").alias("tree", "path"))
             .withColumn("node", F.xxhash64("tree", F.col("path")[0])))
     for level in range(1, DEPTH + 1):
@@ -97,9 +104,27 @@ def _nodes(sets: DataFrame) -> DataFrame:
         crowded = stored(rows.groupBy("node").count().where(F.col("count") > CROWDED))
         # Sets that no path tells apart resemble each other; every tree deals them out anew.
         branch = F.col("path")[level] if level < DEPTH else F.pmod(F.xxhash64("set_id", "tree"), F.ceil(F.col("count") / CROWDED))
-        rows = (rows.join(crowded, "node", "left")
+        rows = (rows.join(crowded, "node", "left").withColumn("crowd", F.when(F.col("count").isNotNull(), F.col("node")))
                 .withColumn("node", F.when(F.col("count").isNull(), F.col("node")).otherwise(F.xxhash64("node", branch))).drop("count"))
-    return rows.select("node", "set_id", "n_shingles", "sketch")
+    return rows.select("node", "crowd", "set_id", "n_shingles", "sketch")
+
+
+def _left_over(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Nodes in which every set outside the largest group of its crowd meets all members of that crowd."""
+    members = stored(nodes.where("crowd IS NOT NULL").drop("node").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                     .withColumn("root", F.coalesce("root", "set_id")))
+    groups = members.groupBy("crowd", "root").count()
+    # One row per crowd with sets outside its largest group, each dealt into shares and all its members into parts.
+    crowds = stored(groups.groupBy("crowd").agg(F.max_by("root", F.struct("count", "root")).alias("largest"),
+                                                F.sum("count").alias("all"), F.max("count").alias("most")).where("all > most")
+                    .select("crowd", "largest", F.ceil(F.col("all") / CROWDED).alias("parts"),
+                            F.ceil((F.col("all") - F.col("most")) / CROWDED).alias("shares")))
+    dealt = (members.join(crowds, "crowd").withColumn("outside", F.col("root") != F.col("largest"))
+             .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("share", F.pmod(F.xxhash64("set_id", F.lit(1)), "shares")))
+    outside = dealt.where("outside").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    every = (dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+             .where("NOT outside OR met != share").withColumn("share", F.col("met")).drop("met"))  # else it is there already
+    return outside.unionByName(every).select(F.xxhash64("crowd", "share", "part").alias("node"), "set_id", "n_shingles", "sketch")
 
 
 def spanning_links(sizes: np.ndarray, percent: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -205,10 +230,18 @@ def similar_set_groups(docs: DataFrame, size: int = 2, percent: int = 80, recall
     sets = stored(described.where("n_shingles > 0").groupBy("digest")
                   .agg(F.min("doc_id").alias("first_id"), *[F.first(name).alias(name) for name in ("n_shingles", "paths", "sketch")])
                   .withColumn("set_id", F.monotonically_increasing_id()))
-    members = settled(_in_question(_nodes(sets), percent)).join(sets.select("set_id", "digest", "first_id"), "set_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    links = _confirmed(texts.join(members, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("cluster", "set_id", "digest", "text"), size, percent)
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+
+    def links(nodes: DataFrame) -> DataFrame:
+        members = settled(_in_question(nodes, percent)).join(sets.select("set_id", "digest", "first_id"), "set_id")
+        return _confirmed(texts.join(members, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("cluster", "set_id", "digest", "text"), size, percent)
+
+    nodes = _nodes(sets)
+    roots = connected_components(links(nodes.drop("crowd")))
+    if not nodes.where("crowd IS NOT NULL").isEmpty():
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a != b")
+        roots = connected_components(known.unionByName(links(_left_over(nodes, roots))))
+    roots = roots.withColumnRenamed("node", "set_id")
     linked = settled(sets.select("set_id", "digest", "first_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = linked.join(lowest, "root").select("digest", "component_id")

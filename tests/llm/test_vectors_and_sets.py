@@ -135,3 +135,26 @@ def test_repeated_and_missing_ids(spark):
     found = sorted(map(tuple, setjoin.similar_set_groups(table).collect()), key=str)
     assert found == sorted([(4, 7, 4, True), (4, 7, 3, False), (3, 7, 3, True), (3, 7, 3, True), (None, 7, 4, False), (None, 2, None, True), (None, 2, None, True)], key=str)
     assert setjoin.similar_set_groups(table.limit(0)).collect() == []
+
+
+def test_no_partner_is_lost_in_a_crowded_node(spark, monkeypatch):
+    # Made-up pairs of near copies; all texts share their first words, so that they crowd the same nodes.
+    monkeypatch.setattr(setjoin, "CROWDED", 4)
+    shared = " ".join(f"common{i}" for i in range(90))
+    texts = [(2 * pair + copy, " ".join([shared, *[f"own{pair}x{i}" for i in range(14)], *["more"] * copy])) for pair in range(150) for copy in range(2)]
+    got = setjoin.similar_set_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in got} == {doc_id: doc_id // 2 * 2 for doc_id, _ in texts}
+
+
+def test_sets_outside_the_largest_group_meet_their_whole_crowd(spark, monkeypatch):
+    monkeypatch.setattr(setjoin, "CROWDED", 4)
+    sets = spark.range(20).selectExpr("id AS set_id", "10L AS n_shingles", "X'00' AS sketch", "array(array(1, 2, 3)) AS paths")
+    roots = spark.createDataFrame([(i, 0) for i in range(12)], "node long, root long")
+    rows = setjoin._left_over(setjoin._nodes(sets), roots).select("node", "set_id").collect()
+    assert len(rows) == len(set(rows))
+    members = {}
+    for row in rows:
+        members.setdefault(row.node, set()).add(row.set_id)
+    met = {(a, b) for own in members.values() for a in own for b in own}
+    assert met >= {(a, b) for a in range(12, 20) for b in range(20)}
+    assert max(map(len, members.values())) < 20
