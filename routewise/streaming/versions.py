@@ -37,6 +37,7 @@ from routewise.operators.clean import (CONFLICTED, prepare_versions, reduce_vers
 from routewise.schema import CLEAN_NAMES, CLEAN_SCHEMA
 
 BUCKETS = 64
+BUCKET_PARTS = 4  # tasks over which the lines of one bucket are spread
 MONEY = T.DecimalType(38, 10)
 
 STATE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField(CONFLICTED, T.BooleanType())])
@@ -147,8 +148,11 @@ class VersionStore:
         touched = {r["bucket"] for r in new.select("bucket").distinct().collect()}
         if touched:
             old = self.state(below=version, buckets=touched)
-            merged = reduce_versions(old.unionByName(new.drop("bucket").withColumn(CONFLICTED, F.lit(False))))
-            merged = merged.withColumn("bucket", bucket_of(F.col("row_id"), self.buckets))
+            versions = old.unionByName(new.drop("bucket").withColumn(CONFLICTED, F.lit(False)))
+            # Lines of a bucket share a few tasks, so that it gets a few files and not one from every task.
+            dealt = versions.withColumns({"bucket": bucket_of(F.col("row_id"), self.buckets),
+                                          "part": F.pmod(F.hash("row_id"), F.lit(BUCKET_PARTS))}).repartition("bucket", "part")
+            merged = reduce_versions(dealt, "bucket", "part").drop("part")
             merged.write.mode("overwrite").partitionBy("bucket").parquet(self._data(version))
             written = self.spark.read.schema(STATE_SCHEMA).parquet(
                 *[self._data(version, b) for b in sorted(touched)])

@@ -1,6 +1,7 @@
 """The merge store keeps the layout it was created with."""
 
-from routewise.streaming.versions import VersionStore
+from routewise.schema import RAW_SCHEMA
+from routewise.streaming.versions import BUCKET_PARTS, VersionStore
 
 
 def test_bucket_count_survives_reopening(spark, tmp_path):
@@ -8,3 +9,20 @@ def test_bucket_count_survives_reopening(spark, tmp_path):
     assert VersionStore(spark, root, buckets=16).buckets == 16
     assert VersionStore(spark, root, buckets=8).buckets == 16
     assert VersionStore(spark, root).versions() == []
+
+
+def test_buckets_have_few_files(spark, tmp_path):
+    """A bucket is written by the tasks that hold its lines, not by every task."""
+    given = {"row_id": "id", "order_id": "'a'", "sales": "1", "units": "1", "ingested_at": "timestamp_seconds(id)"}
+    lines = spark.range(800).selectExpr(*[f"cast({given.get(field.name, 'null')} as {field.dataType.simpleString()}) as {field.name}"
+                                          for field in RAW_SCHEMA])
+    store = VersionStore(spark, str(tmp_path / "store"), buckets=2)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        store.apply(lines, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(store.state().inputFiles()) <= 2 * BUCKET_PARTS
+    assert store.clean_lines().count() == 800
