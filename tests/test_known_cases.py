@@ -15,7 +15,7 @@ from routewise.functions.quantiles import exact_quantiles
 from routewise.functions.ranking import global_rank
 from routewise.operators import audit
 from routewise.operators.candidates import rank_candidate_array, risk_band
-from routewise.operators.clean import clean_order_lines
+from routewise.operators.clean import clean_order_lines, prepare_versions, reduce_versions
 from routewise.operators.features import lead_time_expr, minmax, score_columns
 from routewise.operators.segments import label_index, silhouettes
 from routewise.schema import RAW_SCHEMA
@@ -206,6 +206,15 @@ def test_cleaning_versions(spark):
     assert got[1].order_date == dt.date(2024, 2, 1)
 
 
+def test_versions_are_dealt_out_once(spark):
+    reduced = reduce_versions(prepare_versions(_raw(spark, [(1, "Lakes", 5.0, 1, 0)])))
+    node = reduced._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    # The record, what it is sorted by and whether it is conflicted; not each column beside the record.
+    assert node.children().head().output().size() <= 4
+
+
 def test_missing_column_is_named(spark):
     df = spark.createDataFrame([(1, "a")], "row_id long, order_id string")
     with pytest.raises(MissingColumnsError, match="order_date"):
