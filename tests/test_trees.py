@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from routewise.operators import models
-from routewise.operators.trees import Growth, fit_ensembles, grow_tree
+from routewise.operators.trees import Growth, _gathered, fit_ensembles, grow_tree
 from routewise.plans import jobs
 
 SCHEMA = "row_id long, fold int, y double, a double, b double, c string"
@@ -55,6 +56,12 @@ def test_ensembles_learn_and_do_not_depend_on_partitions(spark):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_small_frames_are_dealt_out_together():
+    frames = list(_gathered((pd.DataFrame({"row_id": [2 * i, 2 * i + 1]}) for i in range(50)), 30))
+    assert [len(frame) for frame in frames] == [30, 30, 30, 10]
+    assert pd.concat(frames)["row_id"].tolist() == list(range(100))
+
+
 def test_saved_trees_predict_alike(spark, tmp_path):
     table = spark.createDataFrame(lines(), SCHEMA)
     model = fit_ensembles(table, {"gradient_boosting": Growth(10, 3, rate=0.3)}, "y", ["a", "b"], ["c"], [None])["gradient_boosting", None]
