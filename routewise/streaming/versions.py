@@ -1,16 +1,18 @@
-"""The stored clean table as bucketed, versioned snapshots.
+"""The stored clean table as bucketed changes, one version per delivery.
 
 Lines are hashed on ``row_id`` into a fixed number of buckets.  Applying a
-delivery as version ``v`` reads the current state of only the buckets the
-delivery touches, reduces state and new records to the latest version per
-line (:func:`routewise.operators.clean.reduce_versions`), and writes those
-buckets under ``data/v=<v>``.  A manifest entry ``manifest/v=<v>`` is written
-last; readers take, per bucket, the newest version that has a manifest
-entry.
+delivery as version ``v`` looks up which of its lines are stored already,
+reduces those and the new records to the latest version per line
+(:func:`routewise.operators.clean.reduce_versions`), and writes only these
+lines under ``data/v=<v>``.  What they replace is kept under
+``replaced/v=<v>``, so that readers can leave it out.  A manifest entry
+``manifest/v=<v>`` is written last; readers take the versions that have one.
 
 Consequences:
 
-* a merge costs the size of the touched buckets, not of the table;
+* a merge writes as much as the delivery holds, whatever the size of the
+  table.  Only a delivery that replaces a large share of the stored lines, or
+  finds many versions of a bucket, writes its buckets anew as a whole;
 * applying a delivery again, or replaying version ``v`` after a stop, reads
   the state *before* ``v`` and rewrites the same content, so replays and
   restarts neither lose nor duplicate lines;
@@ -38,6 +40,8 @@ from routewise.schema import CLEAN_NAMES, CLEAN_SCHEMA
 
 BUCKETS = 64
 BUCKET_PARTS = 4  # tasks over which the lines of one bucket are spread
+MOST_VERSIONS = 16  # versions of a bucket after which it is written as a whole
+LARGE_SHARE = 0.25  # so it is if a delivery replaces more than this share of the stored lines
 MONEY = T.DecimalType(38, 10)
 
 STATE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField(CONFLICTED, T.BooleanType())])
@@ -89,39 +93,60 @@ class VersionStore:
         p = os.path.join(self.root, "data", f"v={v}")
         return p if b is None else os.path.join(p, f"bucket={b}")
 
+    def _replaced(self, v: int) -> str:
+        return os.path.join(self.root, "replaced", f"v={v}")
+
     def _monthly(self, v: int) -> str:
         return os.path.join(self.root, "monthly", f"v={v}")
 
     def _manifest(self, v: int) -> str:
         return os.path.join(self.root, "manifest", f"v={v}")
 
-    def versions(self, below: int | None = None) -> list[tuple[int, list[int]]]:
-        """Committed versions (oldest first) with the buckets each rewrote."""
+    def _entries(self, below: int | None = None) -> list[tuple[int, int, bool]]:
+        """(version, bucket, whether it holds the whole bucket) of committed versions, oldest first."""
         try:
-            m = self.spark.read.schema("bucket int, v int").parquet(os.path.join(self.root, "manifest"))
-            rows = m.groupBy("v").agg(F.sort_array(F.collect_list("bucket")).alias("b")).collect()
+            # Entries that don't say so were written when every version held whole buckets.
+            m = self.spark.read.schema("bucket int, whole boolean, v int").parquet(os.path.join(self.root, "manifest"))
+            rows = m.select("v", "bucket", F.coalesce("whole", F.lit(True))).collect()
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        out = sorted((r["v"], r["b"]) for r in rows)
-        return [x for x in out if below is None or x[0] < below]
+        return sorted(tuple(r) for r in rows if below is None or r["v"] < below)
 
-    def _latest(self, below: int | None = None) -> dict[int, int]:
-        latest: dict[int, int] = {}
-        for v, buckets in self.versions(below):
-            for b in buckets:
-                latest[b] = v
-        return latest
+    def versions(self, below: int | None = None) -> list[tuple[int, list[int]]]:
+        """Committed versions (oldest first) with the buckets each changed."""
+        out: dict[int, list[int]] = {}
+        for v, b, _ in self._entries(below):
+            out.setdefault(v, []).append(b)
+        return list(out.items())
+
+    def _live(self, below: int | None = None) -> dict[int, list[int]]:
+        """The versions that together hold each bucket, oldest first."""
+        live: dict[int, list[int]] = {}
+        for v, b, whole in self._entries(below):
+            live[b] = [v] if whole else [*live.get(b, []), v]
+        return live
 
     # Reads --------------------------------------------------------------
+    def _stored(self, live: dict[int, list[int]]) -> DataFrame:
+        """The lines of ``live`` versions with their version ``v``, replaced ones included."""
+        paths = [self._data(v, b) for b, own in sorted(live.items()) for v in own]
+        return (self.spark.read.schema(T.StructType(STATE_SCHEMA.fields + [T.StructField("v", T.IntegerType())]))
+                .option("basePath", os.path.join(self.root, "data")).parquet(*paths))
+
     def state(self, below: int | None = None, buckets: set[int] | None = None) -> DataFrame:
         """Latest state rows (clean columns and ``conflicted``)."""
-        latest = self._latest(below)
-        paths = [self._data(v, b) for b, v in sorted(latest.items()) if buckets is None or b in buckets]
-        if not paths:
+        live = {b: own for b, own in self._live(below).items() if buckets is None or b in buckets}
+        if not live:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+        stored = self._stored(live)
+        later = sorted({v for own in live.values() for v in own[1:]})
+        if later:
+            replaced = (self.spark.read.schema("row_id long, v int").option("basePath", os.path.join(self.root, "replaced"))
+                        .parquet(*[self._replaced(v) for v in later]).select(F.col("row_id").alias("_id"), F.col("v").alias("_by")))
+            stored = stored.join(replaced, (F.col("row_id") == F.col("_id")) & (F.col("v") < F.col("_by")), "left_anti")
+        return stored.select(*STATE_SCHEMA.fieldNames())
 
     def clean_lines(self) -> DataFrame:
         """The clean table: surviving latest versions, one row per row_id."""
@@ -140,14 +165,30 @@ class VersionStore:
             F.col("gross_profit").cast("double"), "units")
 
     # Writes -------------------------------------------------------------
+    def _replaced_by(self, new: DataFrame, version: int, touched: set[int]) -> tuple[DataFrame, set[int]]:
+        """The stored lines that ``version`` writes anew, and the buckets that it writes as a whole."""
+        live = {b: own for b, own in self._live(version).items() if b in touched}
+        if not live:
+            return self.spark.createDataFrame([], STATE_SCHEMA), touched
+        old = self.state(below=version, buckets=touched)
+        # Ids are compared first: they are small, and the few that return pick their lines without a shuffle.
+        again = old.select("row_id").join(new.select("row_id"), "row_id", "left_semi").persist()
+        if max(map(len, live.values())) >= MOST_VERSIONS or again.count() > LARGE_SHARE * self._stored(live).count():
+            again.unpersist()
+            return old, touched
+        old.join(again, "row_id", "left_semi").write.mode("overwrite").parquet(self._replaced(version))
+        again.unpersist()
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self._replaced(version)), touched - live.keys()
+
     def apply(self, records: DataFrame, version: int) -> None:
         """Merge a delivery of raw records as ``version``."""
         new = prepare_versions(records).withColumn("bucket", bucket_of(F.col("row_id"), self.buckets))
         new = new.persist()
         # The touched bucket ids are at most ``buckets`` small integers.
         touched = {r["bucket"] for r in new.select("bucket").distinct().collect()}
+        whole = set()
         if touched:
-            old = self.state(below=version, buckets=touched)
+            old, whole = self._replaced_by(new, version, touched)
             versions = old.unionByName(new.drop("bucket").withColumn(CONFLICTED, F.lit(False)))
             # Lines of a bucket share a few tasks, so that it gets a few files and not one from every task.
             dealt = versions.withColumns({"bucket": bucket_of(F.col("row_id"), self.buckets),
@@ -167,7 +208,7 @@ class VersionStore:
                        F.sum("units").alias("units"))
                   .where(F.col("lines") > 0))
         months.coalesce(1).write.mode("overwrite").parquet(self._monthly(version))
-        manifest = self.spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int")
+        manifest = self.spark.createDataFrame([(b, b in whole) for b in sorted(touched)], "bucket int, whole boolean")
         manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest(version))
         new.unpersist()
 
