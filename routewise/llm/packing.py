@@ -58,12 +58,11 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        return self._ids(word)
+        ids = self[word] = self._ids(word)
+        return ids
 
     def learn(self, words: list[str]) -> None:
         """Encode new words side by side, in one text."""
-        if len(self) >= self.limit:
-            self.clear()
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         starts = np.flatnonzero(np.diff(np.array(found.word_ids, np.int64), prepend=-1)) * 4
@@ -73,10 +72,14 @@ class WordEncoder(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [None if not PLAIN.fullmatch(text) or any(token in text for token in self.special)
                else WORD.findall(unicodedata.normalize("NFC", text).lower()) for text in texts]
-        new = list(set().union(*filter(None, cut)).difference(self))
+        if len(self) >= self.limit:  # not later: the words of these texts must stay
+            self.clear()
+        known = [None if words is None else [*map(self.get, words)] for words in cut]
+        new = list({word for words, ids in zip(cut, known) if words for word, own in zip(words, ids) if own is None})
         for at in range(0, len(new), 10_000):
             self.learn(new[at:at + 10_000])
-        return [self._ids(text) if words is None else b"".join(map(self.__getitem__, words)) for text, words in zip(texts, cut)]
+        return [self._ids(text) if words is None else b"".join([self[word] if own is None else own for word, own in zip(words, ids)])
+                for text, words, ids in zip(texts, cut, known)]
 
 
 @lru_cache(maxsize=1)
@@ -111,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, width = word_encoder(path), 4 * length
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):  # the words of a slice take many times its size
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode([text or "" for text in batch["text"].to_pylist()])):
                 ids += bytes(4)

@@ -287,3 +287,12 @@ def test_empty_tables(docs, vocabularies):
     assert multiset.compare_with_next(none).isEmpty() and subword.count_tokens(none, vocabulary).isEmpty()
     assert language.identify_languages(none, language.fit_language_model(none)).isEmpty()
     assert likelihood.score_documents(docs, likelihood.fit_words(none, vocabulary)).count() == docs.count()
+
+
+def test_known_words_are_not_encoded_again_when_the_encoder_is_full(vocabularies, monkeypatch):
+    encoder = packing.WordEncoder(os.path.join(vocabularies, packing.VOCABULARY), limit=4)
+    text = "one two three four five"
+    whole, alone, one_by_one = encoder._ids(f"{text} six"), [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda word: alone.append(word) or one_by_one(word))
+    encoder.encode([text])
+    assert encoder.encode([f"{text} six"]) == [whole] and alone == []
